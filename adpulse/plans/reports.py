@@ -139,3 +139,102 @@ def area_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     url, props = report_database(spark)
     log = load(spark, data_dir, LOG_TABLE)
     return run_area_kpi_report(log, url, "area_kpi", props)
+
+
+# --- app reports ---
+
+def load_latest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary file's latest name per id, from the ``app_dict_lines`` table."""
+    from adpulse.operators.dictionary import latest_dictionary, parse_dictionary
+
+    return latest_dictionary(parse_dictionary(load(spark, data_dir, "app_dict_lines")))
+
+
+def run_app_kpi_report(log: DataFrame, latest: DataFrame, url: str, table: str,
+                       properties: dict | None = None) -> DataFrame:
+    """Exclusive-rule KPIs per app name (dictionary file) into a new database table."""
+    from adpulse.operators.dictionary import app_kpis
+
+    return deliver(app_kpis(log, latest), lambda df: sinks.write_jdbc_create(df, url, table, properties))
+
+
+def run_app_kpi_stored_report(log: DataFrame, store: DataFrame, url: str, table: str,
+                              properties: dict | None = None) -> DataFrame:
+    """Exclusive-rule KPIs per app name (published store) into a new database table."""
+    from adpulse.operators.dictionary import app_kpis_stored
+
+    return deliver(app_kpis_stored(log, store), lambda df: sinks.write_jdbc_create(df, url, table, properties))
+
+
+def app_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive-rule KPIs per app, names filled from the dictionary file, in ``app_kpi``."""
+    url, props = report_database(spark)
+    log = load(spark, data_dir, LOG_TABLE)
+    return run_app_kpi_report(log, load_latest_dictionary(spark, data_dir), url, "app_kpi", props)
+
+
+def app_kpi_stored_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusive-rule KPIs per app, names filled from the published store, in ``app_kpi_stored``."""
+    url, props = report_database(spark)
+    log = load(spark, data_dir, LOG_TABLE)
+    store = load(spark, data_dir, "app_store")
+    return run_app_kpi_stored_report(log, store, url, "app_kpi_stored", props)
+
+
+# DuckDB statement giving the same rows as ``app_kpi_report``.
+APP_KPI_REPORT_SQL = """
+WITH parts AS (
+  SELECT string_split(value, chr(9)) AS f, line_no FROM app_dict_lines
+), pairs AS (
+  SELECT f[5] AS appid, f[2] AS appname, line_no FROM parts WHERE len(f) >= 5
+), latest AS (
+  SELECT appid, arg_max(appname, line_no) AS dname FROM pairs GROUP BY appid
+), named AS (
+  SELECT l.*,
+         CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+              WHEN l.appid IS NOT NULL AND l.appid <> '' THEN coalesce(d.dname, l.appid)
+              ELSE '未知' END AS appName_,
+         coalesce(requestmode, 0) = 1 AS req, coalesce(processnode, 0) AS node,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win
+  FROM adlog l LEFT JOIN latest d ON l.appid = d.appid
+)
+SELECT appName_ AS appName,
+       CAST(count_if(req AND node IN (1, 2, 3)) AS DOUBLE) AS adRawReq,
+       CAST(count_if(req AND node IN (2, 3)) AS DOUBLE) AS adEffReq,
+       CAST(count_if(req AND node = 3) AS DOUBLE) AS adReq,
+       CAST(count_if(bid) AS DOUBLE) AS adRtpReq,
+       CAST(count_if(win AND NOT bid) AS DOUBLE) AS adSuccReq,
+       sum(CASE WHEN win AND NOT bid THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS adCost,
+       sum(CASE WHEN win AND NOT bid THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END) AS adExpense,
+       CAST(count_if(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1) AS DOUBLE) AS adShow,
+       CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS DOUBLE) AS adClick
+FROM named GROUP BY appName_
+"""
+
+# DuckDB statement giving the same rows as ``app_kpi_stored_report``.
+APP_KPI_STORED_REPORT_SQL = """
+WITH named AS (
+  SELECT l.*,
+         CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+              WHEN l.appid IS NOT NULL AND l.appid <> '' THEN coalesce(nullif(s.appname, ''), l.appid)
+              ELSE '未知' END AS appName_,
+         coalesce(requestmode, 0) = 1 AS req, coalesce(processnode, 0) AS node,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win
+  FROM adlog l LEFT JOIN app_store s ON l.appid = s.appid
+)
+SELECT appName_ AS appName,
+       CAST(count_if(req AND node IN (1, 2, 3)) AS DOUBLE) AS adRawReq,
+       CAST(count_if(req AND node IN (2, 3)) AS DOUBLE) AS adEffReq,
+       CAST(count_if(req AND node = 3) AS DOUBLE) AS adReq,
+       CAST(count_if(bid) AS DOUBLE) AS adRtbReq,
+       CAST(count_if(win AND NOT bid) AS DOUBLE) AS adSuccReq,
+       sum(CASE WHEN win AND NOT bid THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS adCost,
+       sum(CASE WHEN win AND NOT bid THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END) AS adExpense,
+       CAST(count_if(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1) AS DOUBLE) AS adShow,
+       CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS DOUBLE) AS adClick
+FROM named GROUP BY appName_
+"""
