@@ -145,3 +145,166 @@ def report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals(area, "area").unionByName(totals(by_dict, "app_dictionary")).unionByName(
         totals(by_store, "app_store")
     )
+
+
+# DuckDB statement template for the independent-rule report grouped by ``{keys}``.
+INDEPENDENT_REPORT_SQL_TEMPLATE = """
+SELECT {keys},
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 1) AS BIGINT) AS adRawReq,
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 2) AS BIGINT) AS adEffReq,
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) = 3) AS BIGINT) AS adReq,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+                     AND coalesce(adorderid, 0) <> 0) AS BIGINT) AS adRtbReq,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1) AS BIGINT) AS adWinReq,
+       CAST(count_if(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adShow,
+       CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adClick,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END) AS winprice,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS adpayment
+FROM {source}
+GROUP BY {keys}
+"""
+
+# DuckDB statements giving the same rows as the per-dimension reports.
+DEVICE_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(keys="client, devicetype", source="adlog")
+OS_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(keys="client, osversion", source="adlog")
+ISP_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(keys="ispname", source="adlog")
+NETWORK_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(keys="networkmannername", source="adlog")
+AD_SPACE_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(keys="adspacetypename", source="adlog")
+HOURLY_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(
+    keys="hour",
+    source="""(SELECT *, CASE WHEN requestdate IS NULL THEN NULL
+                   WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                   THEN substr(requestdate, 1, 13) ELSE '' END AS hour FROM adlog)""",
+)
+APP_AREA_KPI_REPORT_SQL = INDEPENDENT_REPORT_SQL_TEMPLATE.format(
+    keys="provincename, cityname, appName",
+    source="""(SELECT l.provincename, l.cityname, l.requestmode, l.processnode, l.iseffective, l.isbilling,
+                      l.isbid, l.iswin, l.adorderid, l.winprice, l.adpayment,
+                      CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+                   WHEN l.appid IS NOT NULL AND l.appid <> '' THEN coalesce(nullif(s.appname, ''), l.appid)
+                   ELSE '未知' END AS appName
+               FROM adlog l LEFT JOIN app_store s ON l.appid = s.appid)""",
+)
+
+# DuckDB statement giving the same rows as ``area_kpi_rollup``.
+AREA_KPI_ROLLUP_SQL = """
+SELECT CASE grouping(provincename, cityname) WHEN 0 THEN 'city' WHEN 1 THEN 'province' ELSE 'all' END AS level,
+       provincename, cityname,
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 1) AS BIGINT) AS adRawReq,
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 2) AS BIGINT) AS adEffReq,
+       CAST(count_if(coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) = 3) AS BIGINT) AS adReq,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+                     AND coalesce(adorderid, 0) <> 0) AS BIGINT) AS adRtbReq,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1) AS BIGINT) AS adWinReq,
+       CAST(count_if(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adShow,
+       CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adClick,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END) AS winprice,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS adpayment
+FROM adlog
+GROUP BY ROLLUP (provincename, cityname)
+"""
+
+# DuckDB statement giving the same rows as ``area_kpi_rates``.
+AREA_KPI_RATES_SQL = """
+WITH a AS (
+  SELECT provincename, cityname,
+         CAST(count_if(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adShow,
+         CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS BIGINT) AS adClick,
+         CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+                       AND coalesce(adorderid, 0) <> 0) AS BIGINT) AS adRtbReq,
+         CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1
+                       AND coalesce(iswin, 0) = 1) AS BIGINT) AS adWinReq
+  FROM adlog GROUP BY provincename, cityname)
+SELECT provincename, cityname, adShow, adClick,
+       CASE WHEN adShow = 0 THEN NULL ELSE adClick / adShow END AS ctr,
+       adRtbReq, adWinReq,
+       CASE WHEN adRtbReq = 0 THEN NULL ELSE adWinReq / adRtbReq END AS win_rate
+FROM a
+"""
+
+# DuckDB statement giving the same rows as ``kpi_rule_set_diff``.
+KPI_RULE_SET_DIFF_SQL = """
+WITH m AS (
+  SELECT provincename, cityname,
+         coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 4 AS gap,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+           AND coalesce(isbid, 0) = 1 AND coalesce(adorderid, 0) <> 0 AS both_,
+         coalesce(winprice, 0.0) / 1000.0 AS wp, coalesce(adpayment, 0.0) / 1000.0 AS pay
+  FROM adlog)
+SELECT provincename, cityname,
+       CAST(count_if(gap) AS BIGINT) AS raw_diff, CAST(count_if(gap) AS BIGINT) AS eff_diff,
+       CAST(count_if(both_) AS BIGINT) AS win_diff,
+       sum(CASE WHEN both_ THEN pay ELSE 0.0 END) AS payment_diff,
+       sum(CASE WHEN both_ THEN wp ELSE 0.0 END) AS winprice_diff
+FROM m GROUP BY provincename, cityname
+"""
+
+# DuckDB statement giving the same rows as ``advertiser_kpi_report``.
+ADVERTISER_KPI_REPORT_SQL = """
+SELECT advertisersid,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+                     AND coalesce(adorderid, 0) <> 0) AS BIGINT) AS bids,
+       CAST(count_if(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1) AS BIGINT) AS wins,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END) AS winprice,
+       sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS adpayment
+FROM adlog GROUP BY advertisersid
+"""
+
+# DuckDB statement giving the same rows as ``top_cities_by_spend``.
+TOP_CITIES_BY_SPEND_SQL = """
+WITH s AS (
+  SELECT provincename, cityname,
+         sum(CASE WHEN coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1
+                  THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END) AS spend
+  FROM adlog GROUP BY provincename, cityname),
+r AS (
+  SELECT provincename, CAST(row_number() OVER (PARTITION BY provincename
+                                               ORDER BY spend DESC, cityname ASC NULLS LAST) AS INTEGER) AS rank,
+         cityname, spend
+  FROM s)
+SELECT * FROM r WHERE rank <= 3
+"""
+
+# DuckDB statement giving the same rows as ``top_apps_by_requests``.
+TOP_APPS_BY_REQUESTS_SQL = """
+WITH named AS (
+  SELECT CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+              WHEN l.appid IS NOT NULL AND l.appid <> '' THEN coalesce(nullif(s.appname, ''), l.appid)
+              ELSE '未知' END AS appName,
+         coalesce(requestmode, 0) = 1 AND coalesce(processnode, 0) >= 1 AS raw
+  FROM adlog l LEFT JOIN app_store s ON l.appid = s.appid),
+t AS (SELECT appName, CAST(count_if(raw) AS BIGINT) AS requests FROM named GROUP BY appName)
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, appName ASC) AS INTEGER) AS rank, appName, requests
+FROM t ORDER BY requests DESC, appName ASC LIMIT 10
+"""
+
+# DuckDB statement giving the same rows as ``report_totals_check``.
+REPORT_TOTALS_CHECK_SQL = """
+WITH m AS (
+  SELECT coalesce(requestmode, 0) = 1 AS req, coalesce(processnode, 0) AS node,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win,
+         coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1 AS shw,
+         coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1 AS clk,
+         coalesce(winprice, 0.0) / 1000.0 AS wp, coalesce(adpayment, 0.0) / 1000.0 AS pay
+  FROM adlog),
+t AS (
+  SELECT CAST(count_if(req AND node IN (1, 2, 3)) AS DOUBLE) AS raw,
+         CAST(count_if(req AND node IN (2, 3)) AS DOUBLE) AS eff,
+         CAST(count_if(req AND node = 3) AS DOUBLE) AS req,
+         CAST(count_if(bid) AS DOUBLE) AS bids,
+         CAST(count_if(win AND NOT bid) AS DOUBLE) AS wins,
+         coalesce(sum(CASE WHEN win AND NOT bid THEN pay ELSE 0.0 END), 0.0) AS cost,
+         coalesce(sum(CASE WHEN win AND NOT bid THEN wp ELSE 0.0 END), 0.0) AS expense,
+         CAST(count_if(shw) AS DOUBLE) AS show,
+         CAST(count_if(clk) AS DOUBLE) AS click
+  FROM m)
+SELECT r.report, t.* FROM t, (VALUES ('area'), ('app_dictionary'), ('app_store')) AS r(report)
+"""

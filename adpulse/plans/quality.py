@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import quality, sampling
 from adpulse.plans.tables import load
-from adpulse.schema import SUMMARY_COLUMNS
+from adpulse.schema import LOG_COLUMNS, SUMMARY_COLUMNS
 from adpulse.sources.sinks import write_log_table
 from adpulse.sources.workspace import new_run_dir
 
@@ -47,3 +47,17 @@ def stratified_sample_by_area(spark: SparkSession, data_dir: str, k: int = 100)
     """Up to ``k`` random rows from every province and city."""
     log = load(spark, data_dir, "adlog").select(*SUMMARY_COLUMNS)
     return sampling.stratified_sample(log, ["provincename", "cityname"], k).select(*SUMMARY_COLUMNS)
+
+
+# DuckDB statements over all 85 columns, giving the same rows as
+# ``duplicate_log_rows`` and ``session_conflicts``.
+_ALL_COLUMNS = ", ".join(LOG_COLUMNS)
+DUPLICATE_LOG_ROWS_SQL = f"""
+SELECT sessionid, requestdate, count(*) AS copies
+FROM adlog GROUP BY {_ALL_COLUMNS} HAVING count(*) >= 2
+"""
+SESSION_CONFLICTS_SQL = f"""
+WITH d AS (SELECT sessionid, count(*) AS copies FROM adlog GROUP BY {_ALL_COLUMNS})
+SELECT sessionid, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS variants
+FROM d GROUP BY sessionid HAVING count(*) >= 2
+"""
