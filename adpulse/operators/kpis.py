@@ -121,15 +121,20 @@ def area_counts_compact(log: DataFrame) -> DataFrame:
     A count beyond the int range fails the job instead of wrapping.
     """
     counts = area_counts(log)
-    cnt = F.when(
-        F.col("cnt") > F.lit(2147483647),
-        F.raise_error(F.lit("area count exceeds the 32-bit range")),
-    ).otherwise(F.col("cnt")).cast("int")
     return counts.select(
-        F.col("provincename").alias("pname"), F.col("cityname").alias("cname"), cnt.alias("cnt")
+        F.col("provincename").alias("pname"), F.col("cityname").alias("cname"),
+        checked_int(F.col("cnt")).alias("cnt"),
     )
 
 
+def checked_int(c: Column) -> Column:
+    """A bigint count as a 32-bit int; fails the job instead of wrapping when out of range."""
+    return F.when(
+        (c > F.lit(2147483647)) | (c < F.lit(-2147483648)),
+        F.raise_error(F.lit("count exceeds the 32-bit range")),
+    ).otherwise(c).cast("int")
+
+
 def area_counts_parts(log: DataFrame) -> DataFrame:
     """Records per province and city as ``pname, cname, cnt`` with a bigint count."""
     return area_counts(log).select(
