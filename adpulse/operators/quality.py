@@ -63,3 +63,8 @@ def session_conflicts(log: DataFrame) -> DataFrame:
         .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("variants"))
         .where(F.col("variants") >= 2)
     )
+
+
+def preview(df: DataFrame, n: int = 20) -> DataFrame:
+    """At most ``n`` rows for a person to look at, in no defined order."""
+    return df.limit(n)

@@ -35,7 +35,7 @@ def session_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_log(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A few stored rows for a person to look at, in no particular order."""
-    return load(spark, data_dir, "adlog").select(*SUMMARY_COLUMNS).limit(n)
+    return quality.preview(load(spark, data_dir, "adlog").select(*SUMMARY_COLUMNS), n)
 
 
 def sample_log(spark: SparkSession, data_dir: str, fraction: float = 0.01) -> DataFrame:
