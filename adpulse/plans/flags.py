@@ -55,3 +55,43 @@ SELECT sessionid,
        CASE WHEN coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1 THEN 1 ELSE 0 END AS click
 FROM adlog
 """
+
+# DuckDB statement giving the same rows as ``auction_outcome_flags``.
+AUCTION_OUTCOME_FLAGS_SQL = """
+WITH m AS (
+  SELECT sessionid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win,
+         coalesce(winprice, 0.0) / 1000.0 AS wp, coalesce(adpayment, 0.0) / 1000.0 AS pay
+  FROM adlog)
+SELECT sessionid,
+       CASE WHEN bid THEN 1 ELSE 0 END AS bid,
+       CASE WHEN win AND NOT bid THEN 1 ELSE 0 END AS win,
+       CASE WHEN win AND NOT bid THEN pay ELSE 0.0 END AS cost,
+       CASE WHEN win AND NOT bid THEN wp ELSE 0.0 END AS expense
+FROM m
+"""
+
+# DuckDB statement giving the same rows as ``independent_kpi_measures``.
+INDEPENDENT_KPI_MEASURES_SQL = """
+WITH m AS (
+  SELECT sessionid, coalesce(requestmode, 0) AS mode, coalesce(processnode, 0) AS node,
+         coalesce(iseffective, 0) = 1 AS eff,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win,
+         coalesce(winprice, 0.0) / 1000.0 AS wp, coalesce(adpayment, 0.0) / 1000.0 AS pay
+  FROM adlog)
+SELECT sessionid,
+       CASE WHEN mode = 1 AND node >= 1 THEN 1 ELSE 0 END AS raw_req,
+       CASE WHEN mode = 1 AND node >= 2 THEN 1 ELSE 0 END AS eff_req,
+       CASE WHEN mode = 1 AND node = 3 THEN 1 ELSE 0 END AS ad_req,
+       CASE WHEN bid THEN 1 ELSE 0 END AS rtb_req,
+       CASE WHEN win THEN 1 ELSE 0 END AS win_req,
+       CASE WHEN mode = 2 AND eff THEN 1 ELSE 0 END AS show,
+       CASE WHEN mode = 3 AND eff THEN 1 ELSE 0 END AS click,
+       CASE WHEN win THEN wp ELSE 0.0 END AS winprice,
+       CASE WHEN win THEN pay ELSE 0.0 END AS adpayment
+FROM m
+"""

@@ -56,6 +56,9 @@ DUPLICATE_LOG_ROWS_SQL = f"""
 SELECT sessionid, requestdate, count(*) AS copies
 FROM adlog GROUP BY {_ALL_COLUMNS} HAVING count(*) >= 2
 """
+DEDUPE_LOG_SQL = f"""
+SELECT {", ".join(SUMMARY_COLUMNS)} FROM (SELECT DISTINCT {_ALL_COLUMNS} FROM adlog)
+"""
 SESSION_CONFLICTS_SQL = f"""
 WITH d AS (SELECT sessionid, count(*) AS copies FROM adlog GROUP BY {_ALL_COLUMNS})
 SELECT sessionid, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS variants

@@ -238,3 +238,14 @@ SELECT appName_ AS appName,
        CAST(count_if(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1) AS DOUBLE) AS adClick
 FROM named GROUP BY appName_
 """
+
+# DuckDB statement giving the same rows as ``area_count_json_parts``.
+AREA_COUNTS_PARTS_SQL = """
+SELECT provincename AS pname, cityname AS cname, count(*) AS cnt FROM adlog GROUP BY provincename, cityname
+"""
+
+# DuckDB statement giving the same rows as ``area_count_append``.
+AREA_COUNTS_COMPACT_SQL = """
+SELECT provincename AS pname, cityname AS cname, CAST(count(*) AS INTEGER) AS cnt
+FROM adlog GROUP BY provincename, cityname
+"""
