@@ -125,3 +125,40 @@ def file_summary(lines: DataFrame, column: str = "value") -> DataFrame:
 def rejected_lines(lines: DataFrame, column: str = "value") -> DataFrame:
     """The lines ingest drops for having too few fields, with their field count."""
     return short_records(lines, FIELD_COUNT, LOG_SEPARATOR, column)
+
+
+# Delivered files are named for the hour they cover: ..._yyyy-MM-dd_HH.log...
+FILE_HOUR_PATTERN = r"([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{2})\.log"
+
+
+def file_hour(file_name: Column) -> Column:
+    """Start of the hour a delivered file covers, from its name; null when the name has none."""
+    day = F.regexp_extract(file_name, FILE_HOUR_PATTERN, 1)
+    hour = F.regexp_extract(file_name, FILE_HOUR_PATTERN, 2)
+    return F.when(day != F.lit(""), F.try_to_timestamp(F.concat(day, F.lit(" "), hour), F.lit("yyyy-MM-dd HH")))
+
+
+def late_lines(lines: DataFrame, allowance_hours: float = 1.0) -> DataFrame:
+    """Per delivered file: kept lines, lines with a readable time, and lines older than the file.
+
+    A kept line is late when its request time lies more than
+    ``allowance_hours`` before the start of the hour its file covers;
+    ``max_late_hours`` is the largest such gap.
+    """
+    from adpulse.functions.times import event_time
+
+    kept = drop_short_records(lines)
+    f = F.split(F.col("value"), LOG_SEPARATOR, -1)
+    times = kept.select(
+        "file_name",
+        event_time(F.get(f, 11)).alias("t"),
+        file_hour(F.col("file_name")).alias("h"),
+    )
+    gap = (F.unix_timestamp("h") - F.unix_timestamp("t")) / F.lit(3600.0)
+    late = F.col("t").isNotNull() & F.col("h").isNotNull() & (gap > F.lit(allowance_hours))
+    return times.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("kept"),
+        F.count("t").alias("timed"),
+        F.count_if(late).alias("late"),
+        F.max(F.when(late, gap)).alias("max_late_hours"),
+    )

@@ -308,3 +308,84 @@ t AS (
   FROM m)
 SELECT r.report, t.* FROM t, (VALUES ('area'), ('app_dictionary'), ('app_store')) AS r(report)
 """
+
+
+def app_kpi_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through and bid win rates per app name, names filled from the published store.
+
+    Counts are summed per naming pair before the store lookup, then per name;
+    a rate is null where its denominator is 0.
+    """
+    log = _log(spark, data_dir)
+    store = load(spark, data_dir, "app_store")
+    aggs = {
+        "adShow": F.count_if(kpi.is_show()), "adClick": F.count_if(kpi.is_click()),
+        "adRtbReq": F.count_if(kpi.is_bid()), "adWinReq": F.count_if(kpi.is_win()),
+    }
+    named = name_partials(partial_by_name(log, [], aggs), store, "store")
+    sums = named.groupBy("appName").agg(*[F.sum(c).alias(c) for c in aggs])
+    return sums.select(
+        "appName", "adShow", "adClick",
+        F.try_divide(F.col("adClick").cast("double"), F.nullif(F.col("adShow"), F.lit(0))).alias("ctr"),
+        "adRtbReq", "adWinReq",
+        F.try_divide(F.col("adWinReq").cast("double"), F.nullif(F.col("adRtbReq"), F.lit(0))).alias("win_rate"),
+    )
+
+
+def bid_price_landscape(spark: SparkSession, data_dir: str, bucket: float = 1.0) -> DataFrame:
+    """Bids, wins and win rate per bid-price bucket (``floor(bidprice / bucket) * bucket``).
+
+    A bid is BID; it counts as won when it is also a WIN.  Bids with a null or
+    NaN price fall in the null bucket.  ``avg_winprice`` averages the winning
+    price per thousand over won bids with a usable price.
+    """
+    log = _log(spark, data_dir)
+    bids = log.where(kpi.is_bid())
+    price = F.col("bidprice")
+    level = F.when(price.isNull() | F.isnan(price), F.lit(None).cast("double")).otherwise(
+        F.floor(price / F.lit(bucket)) * F.lit(bucket)
+    )
+    won = kpi.is_win()
+    usable = won & F.col("winprice").isNotNull() & ~F.isnan("winprice")
+    agg = bids.groupBy(level.alias("price_bucket")).agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.count_if(won).alias("wins"),
+        F.avg(F.when(usable, F.col("winprice"))).alias("avg_winprice"),
+    )
+    return agg.select("price_bucket", "bids", "wins",
+                      (F.col("wins") / F.col("bids")).alias("win_rate"), "avg_winprice")
+
+
+# DuckDB statement giving the same rows as ``app_kpi_rates``.
+APP_KPI_RATES_SQL = """
+WITH named AS (
+  SELECT CASE WHEN l.appname IS NOT NULL AND l.appname <> '' THEN l.appname
+              WHEN l.appid IS NOT NULL AND l.appid <> '' THEN coalesce(nullif(s.appname, ''), l.appid)
+              ELSE '未知' END AS name_,
+         coalesce(requestmode, 0) AS mode, coalesce(iseffective, 0) = 1 AS eff,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+           AND coalesce(adorderid, 0) <> 0 AS bid,
+         coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1 AS win
+  FROM adlog l LEFT JOIN app_store s ON l.appid = s.appid),
+a AS (
+  SELECT name_, CAST(count_if(mode = 2 AND eff) AS BIGINT) AS adShow, CAST(count_if(mode = 3 AND eff) AS BIGINT) AS adClick,
+         CAST(count_if(bid) AS BIGINT) AS adRtbReq, CAST(count_if(win) AS BIGINT) AS adWinReq
+  FROM named GROUP BY name_)
+SELECT name_ AS appName, adShow, adClick, CASE WHEN adShow = 0 THEN NULL ELSE adClick / adShow END AS ctr,
+       adRtbReq, adWinReq, CASE WHEN adRtbReq = 0 THEN NULL ELSE adWinReq / adRtbReq END AS win_rate
+FROM a
+"""
+
+# DuckDB statement giving the same rows as ``bid_price_landscape`` (bucket 1.0).
+BID_PRICE_LANDSCAPE_SQL = """
+WITH b AS (
+  SELECT CASE WHEN bidprice IS NULL OR isnan(bidprice) THEN NULL ELSE floor(bidprice) END AS price_bucket,
+         coalesce(iswin, 0) = 1 AS win, winprice
+  FROM adlog
+  WHERE coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(isbid, 0) = 1
+    AND coalesce(adorderid, 0) <> 0)
+SELECT price_bucket, count(*) AS bids, CAST(count_if(win) AS BIGINT) AS wins,
+       count_if(win) / count(*) AS win_rate,
+       avg(CASE WHEN win AND winprice IS NOT NULL AND NOT isnan(winprice) THEN winprice END) AS avg_winprice
+FROM b GROUP BY price_bucket
+"""
