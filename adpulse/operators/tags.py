@@ -5,8 +5,9 @@ carrying it, discounted by ``decay`` per day of age relative to the newest day
 in the log, so interests seen across many days and recently weigh most.
 
 Rows are exploded into (device, tag, day) and counted before anything is
-joined.  App tags of rows without their own name carry the app id; only those
-aggregated tags are named from the store, so the lookup never touches raw rows.
+joined.  App tags of rows without their own name carry the app id and are
+named from the store after that aggregation, so the lookup never touches raw
+rows and the log is scanned once.
 """
 
 from __future__ import annotations
@@ -54,18 +55,18 @@ def interest_tags(log: DataFrame, store: DataFrame, decay: float = DEFAULT_DECAY
         .groupBy("device_key", "tag", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Name app-id tags from the store (an empty stored name keeps the id).  Only
-    # those tags take part in the join; hot place or device tags never shuffle there.
+    # Name app-id tags from the store (an empty stored name keeps the id).  The
+    # aggregated tags are joined once; other tags never match a store key.
     names = store.select(F.concat(F.lit("appid:"), "appid").alias("tag"),
                          F.concat(F.lit("app:"), F.nullif("appname", F.lit(""))).alias("_named"))
-    by_id = daily.where(F.col("tag").startswith("appid:"))
-    renamed = by_id.join(names, "tag", "left").select(
+    by_id = F.col("tag").startswith("appid:")
+    named = daily.join(names, "tag", "left").select(
         "device_key",
-        F.coalesce("_named", F.concat(F.lit("app:"), F.substring("tag", 7, 1 << 20))).alias("tag"),
+        F.when(by_id, F.coalesce("_named", F.concat(F.lit("app:"), F.substring("tag", 7, 1 << 20))))
+        .otherwise(F.col("tag")).alias("tag"),
         "day",
         "n",
     )
-    named = daily.where(~F.col("tag").startswith("appid:")).unionByName(renamed)
     newest = log.select(F.max(day)).scalar()
     age = F.coalesce(F.datediff(newest, F.col("day")), F.lit(0))
     return named.groupBy("device_key", "tag").agg(
