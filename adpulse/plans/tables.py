@@ -43,13 +43,19 @@ def report_database(spark: SparkSession) -> tuple[str, dict]:
     return f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 
-def deliver(df: DataFrame, *writers) -> DataFrame:
-    """Compute ``df`` once, hand it to each writer, and return the cached result.
+def deliver(df: DataFrame, *writers, name: str = "report") -> DataFrame:
+    """Compute ``df`` once into a table in the shared folder, feed each writer from it, return it.
 
-    Every output then holds the same rows, and the caller's read of the result
-    does not run the plan again.
+    Every output then holds the same rows, the lineage back to the log is cut,
+    and neither the writers nor the caller's read of the result run the plan
+    over the log again.  Nothing is left cached in executor memory.
     """
-    cached = df.persist()
+    from adpulse.sources.workspace import new_run_dir
+
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
     for write in writers:
-        write(cached)
-    return cached
+        write(stored)
+    return stored
