@@ -40,7 +40,7 @@ def read_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log written as Snappy Parquet to a new folder, read back."""
+    """The log written as Snappy Parquet to a new table, read back."""
     path = new_run_dir(spark, "write_log_table")
     sinks.write_log_table(_log(spark, data_dir), path)
     return readers.read_log_table(spark, path)

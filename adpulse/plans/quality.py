@@ -12,9 +12,9 @@ from adpulse.sources.workspace import new_run_dir
 
 
 def run_dedupe(log: DataFrame, target: str) -> DataFrame:
-    """Write the log without exact repeats (all 85 columns) to ``target``; return it."""
-    write_log_table(quality.distinct_rows(log), target)
-    return log.sparkSession.read.parquet(target)
+    """Write the log without exact repeats (all 85 columns) as a new version at ``target``; return it."""
+    path = write_log_table(quality.distinct_rows(log), target)
+    return log.sparkSession.read.parquet(path)
 
 
 def dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,26 @@
 """Writers for log tables and reports: Parquet, JSON lines and JDBC.
 
-Save modes follow what each job promises: the flat log replaces earlier
-output, the partitioned log and the JSON report refuse to overwrite, and the
-database writers create, replace or append.  Spark's JDBC writer inserts in
-batches, one transaction per partition, so a failed partition rolls back.
+Save modes follow what each job promises: a new flat log replaces earlier
+output for readers (as a new version; nothing is deleted), the partitioned log
+and the JSON report refuse to write where output exists, and the database
+writers create, replace or append.  Spark's JDBC writer inserts in batches, one
+transaction per partition, so a failed partition rolls back.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from adpulse.sources.versions import write_version
 
-def write_log_table(df: DataFrame, path: str) -> None:
-    """Replace any earlier output at ``path`` with Snappy Parquet."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+
+def write_log_table(df: DataFrame, path: str) -> str:
+    """Write Snappy Parquet as the new version of the table at ``path``; return its folder.
+
+    Readers of the table (``read_log_table``) see the newest complete version,
+    so earlier output is replaced without being deleted.
+    """
+    return write_version(df, path, compression="snappy")
 
 
 def write_log_partitioned(

@@ -150,12 +150,13 @@ def start_dictionary_publish(dict_lines: DataFrame, root: str, checkpoint: str,
 
     Snapshot ``b + 1`` is snapshot ``b`` merged with batch ``b``: per id, the
     name of the largest ``line_no`` seen wins, whatever order lines arrive in.
-    A replayed batch rebuilds the same snapshot from the same inputs.
+    A replayed batch keeps the snapshot an earlier attempt committed, or
+    rebuilds it from the same inputs.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         previous = [b for b in committed_batches(spark, root) if b <= batch_id]
-        base = spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(root, previous[-1]))
+        base = spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(spark, root, previous[-1]))
         latest = dic.latest_dictionary(dic.parse_dictionary(batch)).select("appid", "appname", "line_no")
         merged = base.unionByName(latest).groupBy("appid").agg(
             F.max_by("appname", F.coalesce("line_no", F.lit(-(1 << 62)))).alias("appname"),
@@ -170,4 +171,4 @@ def start_dictionary_publish(dict_lines: DataFrame, root: str, checkpoint: str,
 def read_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete store snapshot as ``appid, appname``."""
     done = committed_batches(spark, root)
-    return spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(root, done[-1])).select("appid", "appname")
+    return spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(spark, root, done[-1])).select("appid", "appname")

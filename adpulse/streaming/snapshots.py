@@ -1,7 +1,16 @@
-"""Per-batch snapshot folders written from ``foreachBatch``."""
+"""Per-batch snapshot folders written from ``foreachBatch``.
+
+A batch's result goes to ``batch=<id>.<attempt>``.  A replayed batch (after a
+restart) keeps a snapshot that an earlier attempt committed, since the same
+inputs give the same result; otherwise it writes a fresh attempt folder.
+Nothing is written over or deleted, and readers take the newest committed
+batch.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.sources.files import is_committed, list_dirs
@@ -9,29 +18,44 @@ from adpulse.sources.files import is_committed, list_dirs
 _PREFIX = "batch="
 
 
-def snapshot_path(root: str, batch_id: int) -> str:
-    """Folder of the snapshot published by one micro-batch."""
-    return f"{root.rstrip('/')}/{_PREFIX}{batch_id:012d}"
+def _attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
+    out: dict[int, list[str]] = {}
+    for name in list_dirs(spark, root):
+        if not name.startswith(_PREFIX):
+            continue
+        batch, _, _ = name[len(_PREFIX):].partition(".")
+        if batch.isdigit():
+            out.setdefault(int(batch), []).append(f"{root.rstrip('/')}/{name}")
+    return out
+
+
+def snapshot_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
+    """Folder of the committed snapshot of one batch, or None."""
+    for path in sorted(_attempts(spark, root).get(batch_id, [])):
+        if is_committed(spark, path):
+            return path
+    return None
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids whose snapshot finished writing, in order."""
-    out = []
-    for name in list_dirs(spark, root):
-        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-            if is_committed(spark, f"{root.rstrip('/')}/{name}"):
-                out.append(int(name[len(_PREFIX):]))
-    return sorted(out)
+    """Batch ids with a committed snapshot, in order."""
+    return sorted(b for b in _attempts(spark, root) if snapshot_path(spark, root, b))
 
 
-def publish_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write a batch's complete result; a replay of the batch rewrites the same folder."""
-    df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+def publish_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
+    """Write a batch's complete result unless an earlier attempt committed it; return its folder."""
+    spark = df.sparkSession
+    done = snapshot_path(spark, root, batch_id)
+    if done:
+        return done
+    path = f"{root.rstrip('/')}/{_PREFIX}{batch_id:012d}.{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest complete snapshot, or an empty table before the first one."""
+    """The newest committed snapshot, or an empty table before the first one."""
     done = committed_batches(spark, root)
     if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(root, done[-1]))
+    return spark.read.schema(schema).parquet(snapshot_path(spark, root, done[-1]))

@@ -36,3 +36,29 @@ def test_incomplete_snapshot_is_ignored(spark, scratch):
     df.write.parquet(store.version_path(root, 2) + "/part")
     assert store.latest_version(spark, root) == 1
     assert store.write_snapshot(df, root).endswith("000000000003")
+
+
+def test_log_table_versions_replace_without_deleting(spark, scratch):
+    from adpulse.sources import readers, sinks, versions
+
+    first = spark.createDataFrame([("a",)], "sessionid string")
+    second = spark.createDataFrame([("b",), ("c",)], "sessionid string")
+    root = f"{scratch}/log"
+    p1 = sinks.write_log_table(first, root)
+    p2 = sinks.write_log_table(second, root)
+    assert readers.read_log_table(spark, root).count() == 2
+    assert spark.read.parquet(p1).count() == 1 and p1 != p2
+    assert versions.latest_version(spark, root) == 2
+
+
+def test_replayed_batch_keeps_its_snapshot(spark, scratch):
+    from adpulse.streaming.snapshots import committed_batches, publish_snapshot, read_latest_snapshot
+
+    root = f"{scratch}/snaps"
+    a = spark.createDataFrame([("x", 1)], "k string, n bigint")
+    b = spark.createDataFrame([("y", 2)], "k string, n bigint")
+    p0 = publish_snapshot(a, root, 0)
+    assert publish_snapshot(b, root, 0) == p0  # replay of batch 0 keeps the committed result
+    publish_snapshot(b, root, 1)
+    assert committed_batches(spark, root) == [0, 1]
+    assert [tuple(r) for r in read_latest_snapshot(spark, root, "k string, n bigint").collect()] == [("y", 2)]
