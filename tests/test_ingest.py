@@ -19,6 +19,7 @@ def _line(**values):
     return ",".join(str(values.get(c, "")) for c in LOG_COLUMNS)
 
 
+# Made-up line shapes for the test, including deliberately broken ones.
 SHAPES = [
     ("", False),                          # empty line
     (",".join([""] * 84), False),         # 84 fields

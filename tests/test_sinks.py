@@ -24,6 +24,7 @@ def _read(spark, url, table):
 
 @pytest.fixture
 def counts(spark):
+    # Made-up area counts for the test.
     return spark.createDataFrame(
         [("P1", "C1", 4), ("", "", 1), (None, "C9", 2)], "provincename string, cityname string, cnt bigint"
     )

@@ -98,6 +98,7 @@ def test_stream_dictionary_publish(spark, sf001, scratch):
 
 
 def _timed(t, i):
+    # A made-up request line for the test.
     values = {"sessionid": f"s{i}", "requestdate": t, "requestmode": "1", "processnode": "3",
               "provincename": "P", "cityname": "C"}
     return ",".join(values.get(c, "") for c in LOG_COLUMNS)
