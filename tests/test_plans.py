@@ -59,3 +59,17 @@ def test_per_row_lookup_keeps_row_count(spark, odd):
     n = spark.read.parquet(f"{odd}/adlog.parquet").count()
     assert dictionary_jobs.app_name_resolution(spark, odd).count() == n
     assert dictionary_jobs.app_name_resolution_stored(spark, odd).count() == n
+
+
+def test_area_counts_one_shuffle_two_columns(spark, sf01):
+    df = reports.kpis.area_counts(spark.read.parquet(f"{sf01}/adlog.parquet"))
+    text = _formatted(df)
+    read = [line for line in text.splitlines() if "ReadSchema" in line][0]
+    assert read.strip() == "ReadSchema: struct<provincename:string,cityname:string>"
+    assert _tree(df).count("Exchange (") == 1
+
+
+def test_small_dictionary_lookup_is_broadcast(spark, sf01):
+    df = dictionary_jobs.app_name_resolution(spark, sf01)
+    df.write.format("noop").mode("overwrite").save()
+    assert "BroadcastHashJoin" in _formatted(df)
