@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import kpi, naming
 from adpulse.operators.ingest import DICTIONARY_SEPARATOR, field_count
-from adpulse.operators.kpis import shape_report
+from adpulse.operators.kpis import APP_DICTIONARY_LAYOUT, APP_STORE_LAYOUT, shape_report
 
 DICTIONARY_MIN_FIELDS = 5
 ID_FIELD = 4
@@ -143,16 +143,12 @@ def kpis_by_app_name(log: DataFrame, names: DataFrame, source: str, rules: str,
 
 def app_kpis(log: DataFrame, latest: DataFrame) -> DataFrame:
     """Exclusive-rule KPIs per app name, names filled from the dictionary file (doubles)."""
-    from adpulse.operators.kpis import APP_DICTIONARY_LAYOUT
-
     sums = kpis_by_app_name(log, latest, "dictionary", kpi.EXCLUSIVE)
     return shape_report(sums, [("appName", "appName")], APP_DICTIONARY_LAYOUT, "double")
 
 
 def app_kpis_stored(log: DataFrame, store: DataFrame) -> DataFrame:
     """Exclusive-rule KPIs per app name, names filled from the published store (doubles)."""
-    from adpulse.operators.kpis import APP_STORE_LAYOUT
-
     sums = kpis_by_app_name(log, store, "store", kpi.EXCLUSIVE)
     return shape_report(sums, [("appName", "appName")], APP_STORE_LAYOUT, "double")
 

@@ -53,17 +53,19 @@ def _pipeline(categorical: list[str], numeric: list[str], weight: str | None = N
         inputCols=categorical + numeric, outputCol="features", numFeatures=NUM_FEATURES,
         categoricalCols=categorical,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001,
-                            elasticNetParam=0.0, weightCol=weight) if weight else \
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    if weight:
+        lr.setWeightCol(weight)
     return Pipeline(stages=[hasher, lr])
 
 
 def _clean(df: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
     # Hashing treats each categorical value as text; nulls become their own value.
+    # Missing, NaN or infinite numbers become 0.0.
     cols = {c: F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in categorical}
-    cols.update({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric})
-    cols.update({c: F.when(F.isnan(c) | F.col(c).isin(float("inf"), float("-inf")), 0.0).otherwise(F.col(c)) for c in numeric})
+    for c in numeric:
+        x = F.col(c).cast("double")
+        cols[c] = F.when(x.isNull() | F.isnan(x) | x.isin(float("inf"), float("-inf")), F.lit(0.0)).otherwise(x)
     return df.withColumns(cols)
 
 

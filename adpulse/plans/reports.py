@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import kpis
+from adpulse.operators.dictionary import app_kpis, app_kpis_stored, latest_dictionary, parse_dictionary
 from adpulse.plans.tables import deliver, load, report_database
 from adpulse.sources import sinks
 from adpulse.sources.workspace import new_run_dir
@@ -145,24 +146,18 @@ def area_kpi_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_latest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dictionary file's latest name per id, from the ``app_dict_lines`` table."""
-    from adpulse.operators.dictionary import latest_dictionary, parse_dictionary
-
     return latest_dictionary(parse_dictionary(load(spark, data_dir, "app_dict_lines")))
 
 
 def run_app_kpi_report(log: DataFrame, latest: DataFrame, url: str, table: str,
                        properties: dict | None = None) -> DataFrame:
     """Exclusive-rule KPIs per app name (dictionary file) into a new database table."""
-    from adpulse.operators.dictionary import app_kpis
-
     return deliver(app_kpis(log, latest), lambda df: sinks.write_jdbc_create(df, url, table, properties))
 
 
 def run_app_kpi_stored_report(log: DataFrame, store: DataFrame, url: str, table: str,
                               properties: dict | None = None) -> DataFrame:
     """Exclusive-rule KPIs per app name (published store) into a new database table."""
-    from adpulse.operators.dictionary import app_kpis_stored
-
     return deliver(app_kpis_stored(log, store), lambda df: sinks.write_jdbc_create(df, url, table, properties))
 
 
