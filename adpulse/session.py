@@ -22,7 +22,8 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
       the 85-column parse out of one generated method that would otherwise
       never be compiled to machine code.
     * The RocksDB state store keeps large streaming state (such as the digests
-      of every distinct delivered line) off the JVM heap.
+      of every distinct delivered line) off the JVM heap, and changelog
+      checkpointing uploads only what changed in each micro-batch.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
@@ -33,6 +34,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.parquet.compression.codec": "snappy",
     }
 
