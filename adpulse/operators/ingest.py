@@ -95,8 +95,9 @@ def coercion_report(lines: DataFrame, column: str = "value") -> DataFrame:
     One aggregation over the kept lines computes all 74 counts, then the single
     result row is unpivoted to one row per column, in field order.
     """
-    kept = drop_short_records(lines, FIELD_COUNT, LOG_SEPARATOR, column)
-    split = kept.select(F.split(F.col(column), LOG_SEPARATOR, -1).alias("f"))
+    split = lines.select(F.split(F.col(column), LOG_SEPARATOR, -1).alias("f")).where(
+        F.size("f") >= F.lit(FIELD_COUNT)
+    )
     aggs = []
     for i, (name, kind) in enumerate(LOG_FIELDS):
         if kind not in ("i", "d"):
