@@ -122,3 +122,25 @@ def test_hourly_watermark(spark, scratch):
     got = {r.hour: r.adRawReq for r in spark.read.parquet(table).collect()}
     # 10:40 arrives after the 10:00 hour closed and is dropped; 16:00 is still open.
     assert got == {"2026-05-14 10": 3, "2026-05-14 11": 1, "2026-05-14 13": 1}
+
+
+def test_stop_midway_and_restart(spark, delivered, scratch):
+    """A running query stopped after its first micro-batch resumes without loss or repeats."""
+    import time
+
+    landing, table, cp = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/cp"
+    (
+        delivered.repartition("file_name").select("file_name", "value")
+        .write.partitionBy("file_name").option("compression", "bzip2").text(f"{landing}/wave=0")
+    )
+    source = f"{landing}/wave=*/file_name=*/*.bz2"
+    running = jobs.start_ingest(jobs.log_lines_stream(spark, source, max_files_per_trigger=1), table, cp,
+                                available_now=False, interval="2 seconds")
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(p.get("numInputRows", 0) > 0 for p in running.recentProgress):
+        time.sleep(0.5)
+    running.stop()
+    jobs.start_ingest(jobs.log_lines_stream(spark, source), table, cp).awaitTermination()
+    got = spark.read.parquet(table).select(*SUMMARY_COLUMNS)
+    expected = ops.parse_log(delivered).select(*SUMMARY_COLUMNS)
+    assert same_rows(rows(got), rows(expected)) is None
