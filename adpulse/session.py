@@ -8,6 +8,7 @@ coalesces small partitions and splits skewed ones.
 
 from __future__ import annotations
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -47,10 +48,19 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
 
 def build_session(app_name: str = "adpulse", master: str | None = None,
                   shuffle_partitions: int = 200, extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings (``extra`` overrides them)."""
+    """A session with the recommended settings.
+
+    A recommended value applies only where the launch configuration (such as
+    ``spark-submit --conf`` or ``spark-defaults.conf``) does not set the key;
+    ``extra`` always wins.
+    """
+    launched = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**recommended_conf(shuffle_partitions), **(extra or {})}.items():
+    for key, value in recommended_conf(shuffle_partitions).items():
+        if not launched.contains(key):
+            builder = builder.config(key, value)
+    for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
