@@ -8,7 +8,6 @@ coalesces small partitions and splits skewed ones.
 
 from __future__ import annotations
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -50,17 +49,19 @@ def build_session(app_name: str = "adpulse", master: str | None = None,
                   shuffle_partitions: int = 200, extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings.
 
-    A recommended value applies only where the launch configuration (such as
-    ``spark-submit --conf`` or ``spark-defaults.conf``) does not set the key;
-    ``extra`` always wins.
+    ``extra`` settings (which may include static ones such as memory sizes) are
+    given to the builder and always win.  The recommended settings are runtime
+    SQL settings; each is applied only where the launch configuration (such as
+    ``spark-submit --conf`` or ``spark-defaults.conf``) does not set the key.
     """
-    launched = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in recommended_conf(shuffle_partitions).items():
-        if not launched.contains(key):
-            builder = builder.config(key, value)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    launched = spark.sparkContext.getConf()
+    for key, value in recommended_conf(shuffle_partitions).items():
+        if key not in (extra or {}) and not launched.contains(key):
+            spark.conf.set(key, value)
+    return spark
