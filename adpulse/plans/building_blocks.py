@@ -214,3 +214,23 @@ def resolve_app_names_stored(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per app id with the name from its latest dictionary line."""
     return dic.latest_dictionary(dic.parse_dictionary(load(spark, data_dir, "app_dict_lines")))
+
+
+# DuckDB statements giving the same rows as some of the blocks above.
+READ_LOG_TABLE_SQL = "SELECT * FROM adlog"
+
+DROP_SHORT_RECORDS_SQL = """
+SELECT file_name, line_no, value FROM adlog_lines
+WHERE length(value) - length(replace(value, ',', '')) + 1 >= 85
+"""
+
+PARSE_DICTIONARY_SQL = """
+WITH parts AS (SELECT string_split(value, chr(9)) AS f, line_no FROM app_dict_lines)
+SELECT f[5] AS appid, f[2] AS appname, line_no FROM parts WHERE len(f) >= 5
+"""
+
+WRITE_JDBC_APPEND_SQL = """
+SELECT provincename, cityname, count(*) AS cnt FROM adlog GROUP BY provincename, cityname
+UNION ALL
+SELECT provincename, cityname, count(*) AS cnt FROM adlog GROUP BY provincename, cityname
+"""
