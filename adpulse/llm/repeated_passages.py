@@ -40,7 +40,9 @@ from adpulse.plans.tables import load
 
 ANCHOR = 8
 MAX_RUN = 31
-RUN = "anchor long, doc long, text_key long, start int, names binary, repeated int"
+# Anchors are sent as one of this many parts per task, which deals them out evenly and takes fewer bytes.
+PARTS_PER_TASK = 64
+RUN = "part int, doc long, text_key int, start int, names binary, repeated int"
 
 
 def _pair_names(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -98,9 +100,9 @@ def _bits(flags: np.ndarray, run_starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(flags.astype(np.int64) << at, run_starts).astype(np.int32)
 
 
-def _runs(texts: list, ids: list[int], keys: list[int], window: int, busy: np.ndarray) -> pa.RecordBatch | None:
+def _runs(texts: list, ids: list[int], keys: list[int], window: int, busy: np.ndarray, parts: int) -> pa.RecordBatch | None:
     order = sorted(range(len(texts)), key=lambda i: (ids[i], keys[i]))
-    ids, keys = np.asarray(ids, np.int64)[order], np.asarray(keys, np.int64)[order]
+    ids, keys = np.asarray(ids, np.int64)[order], np.asarray(keys, np.int32)[order]
     doc, start, names, anchors = windows_of([texts[i] for i in order], window)
     if not len(doc):
         return None
@@ -120,13 +122,13 @@ def _runs(texts: list, ids: list[int], keys: list[int], window: int, busy: np.nd
     offsets = np.append(0, np.cumsum(np.where(sent, lengths * 8, 0))).astype(np.int32)
     data = names[np.repeat(sent, lengths)]
     packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    columns = [anchors[first].view(np.int64), ids[doc[first]], keys[doc[first]], start[first].astype(np.int32)]
+    columns = [(anchors[first] % np.uint64(parts)).astype(np.int32), ids[doc[first]], keys[doc[first]], start[first].astype(np.int32)]
     return pa.RecordBatch.from_arrays([*map(pa.array, columns), packed, pa.array(bits)], [c.split()[0] for c in RUN.split(", ")])
 
 
 def document_key() -> list[Column]:
     """What places a row among the documents: its id, nulls first, then a hash of its text."""
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("text_key")]
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc"), F.hash("text").alias("text_key")]
 
 
 def busy_anchors(docs: DataFrame, window: int, limit: int, share: int = 64) -> np.ndarray:
@@ -147,7 +149,8 @@ def repeated_windows(docs: DataFrame, window: int = 20, windows_per_task: int =
     """``doc``, ``text_key`` and ``runs`` (start and one bit per window) of the windows that occur earlier."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = max(1, round(chars / 5 / windows_per_task) + 1)
-    busy = busy_anchors(docs, window, windows_per_task // 4)
+    parts = tasks * PARTS_PER_TASK
+    busy = busy_anchors(docs, window, windows_per_task // 16)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -157,10 +160,10 @@ def repeated_windows(docs: DataFrame, window: int = 20, windows_per_task: int =
                 rows.append(row)
                 held += len(row[2] or "")
                 if held >= batch_chars:
-                    if found := _runs([r[2] for r in rows], [r[0] for r in rows], [r[1] for r in rows], window, busy):
+                    if found := _runs([r[2] for r in rows], [r[0] for r in rows], [r[1] for r in rows], window, busy, parts):
                         yield found
                     rows, held = [], 0
-        if rows and (found := _runs([r[2] for r in rows], [r[0] for r in rows], [r[1] for r in rows], window, busy)):
+        if rows and (found := _runs([r[2] for r in rows], [r[0] for r in rows], [r[1] for r in rows], window, busy, parts)):
             yield found
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +194,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, windows_per_task: int =
             yield pa.RecordBatch.from_arrays([pa.array(c[part]) for c in (doc, key, start, bits)], ["doc", "text_key", "start", "bits"])
 
     sent = docs.select(*document_key(), "text").where("text IS NOT NULL").mapInArrow(send, RUN)
-    settled = sent.repartition(tasks, "anchor").mapInArrow(settle, "doc long, text_key long, start int, bits int")
+    settled = sent.repartition(tasks, "part").mapInArrow(settle, "doc long, text_key int, start int, bits int")
     return settled.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "bits")).alias("runs"))
 
 
