@@ -42,6 +42,8 @@ ANCHOR = 8
 MAX_RUN = 31
 # Anchors are sent as one of this many parts per task, which deals them out evenly and takes fewer bytes.
 PARTS_PER_TASK = 64
+# Bytes of a name that are sent; the part, equal for equal windows, stands in for the last one.
+NAME_BYTES = 7
 RUN = "part int, doc long, text_key int, start int, names binary, repeated int"
 
 
@@ -109,7 +111,7 @@ def _runs(texts: list, ids: list[int], keys: list[int], window: int, busy: np.nd
     same_as_last = np.append(False, (ids[1:] == ids[:-1]) & (keys[1:] == keys[:-1]))
     repeated = not_first(names, np.cumsum(~same_as_last)[doc], start)
     if len(busy):
-        anchors = np.where(np.isin(anchors, busy), names, anchors)
+        anchors = np.where(np.isin(anchors, busy) & ~repeated, names, anchors)
     change = np.append(True, (doc[1:] != doc[:-1]) | (anchors[1:] != anchors[:-1]))
     first = np.flatnonzero(change)
     # Long runs, as in texts that repeat one word, are cut to the width of the bit field.
@@ -117,12 +119,13 @@ def _runs(texts: list, ids: list[int], keys: list[int], window: int, busy: np.nd
     first = np.flatnonzero(inside % MAX_RUN == 0)
     bits = _bits(repeated, first)
     lengths = np.diff(np.append(first, len(doc)))
-    # Runs in which every window is settled need no names.
+    # Runs in which every window is settled need no names and can go to any task.
     sent = bits != (np.int64(1) << lengths) - 1
-    offsets = np.append(0, np.cumsum(np.where(sent, lengths * 8, 0))).astype(np.int32)
-    data = names[np.repeat(sent, lengths)]
+    part = np.where(sent, (anchors[first] % np.uint64(parts)).astype(np.int64), ids[doc[first]] % parts).astype(np.int32)
+    offsets = np.append(0, np.cumsum(np.where(sent, lengths * NAME_BYTES, 0))).astype(np.int32)
+    data = np.ascontiguousarray(names[np.repeat(sent, lengths)].view(np.uint8).reshape(-1, 8)[:, :NAME_BYTES])
     packed = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    columns = [(anchors[first] % np.uint64(parts)).astype(np.int32), ids[doc[first]], keys[doc[first]], start[first].astype(np.int32)]
+    columns = [part, ids[doc[first]], keys[doc[first]], start[first].astype(np.int32)]
     return pa.RecordBatch.from_arrays([*map(pa.array, columns), packed, pa.array(bits)], [c.split()[0] for c in RUN.split(", ")])
 
 
@@ -170,12 +173,17 @@ def repeated_windows(docs: DataFrame, window: int = 20, windows_per_task: int =
         if not (held := [b for b in batches if b.num_rows]):
             return
         table = pa.Table.from_batches(held)
-        doc, key, start, bits = (table[c].to_numpy() for c in ("doc", "text_key", "start", "repeated"))
+        part, doc, key, start, bits = (table[c].to_numpy() for c in ("part", "doc", "text_key", "start", "repeated"))
         packed = table["names"].combine_chunks()
         packed = packed.chunk(0) if isinstance(packed, pa.ChunkedArray) else packed
-        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1].astype(np.int64) // 8
-        names = np.frombuffer(packed.buffers()[2], np.uint64, int(offsets[-1])) if offsets[-1] else np.zeros(0, np.uint64)
-        lengths = np.diff(offsets)
+        offsets = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1].astype(np.int64)
+        offsets //= NAME_BYTES
+        lengths, count = np.diff(offsets), int(offsets[-1])
+        padded = np.zeros((count, 8), np.uint8)
+        if count:
+            padded[:, :NAME_BYTES] = np.frombuffer(packed.buffers()[2], np.uint8, count * NAME_BYTES).reshape(-1, NAME_BYTES)
+            padded[int(offsets[0]) :, NAME_BYTES] = np.repeat(part % 256, lengths)
+        names = padded.view(np.uint64).ravel()
         order = np.lexsort((start, key, doc))
         order = order[lengths[order] > 0]
         if len(order):
