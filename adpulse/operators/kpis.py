@@ -178,12 +178,13 @@ def area_rates(log: DataFrame) -> DataFrame:
 def area_rollup(log: DataFrame) -> DataFrame:
     """Independent KPIs per city, per province and overall, labelled by ``level``.
 
-    One ``ROLLUP`` aggregation; the level comes from ``grouping_id`` so that a
+    Rows are summed per city first, and those sums rolled up.  The level comes from ``grouping_id`` so that a
     null province or city in the data stays distinct from a rolled-up one.
     """
     sums = kpi.measure_sums(INDEPENDENT)
-    rolled = log.rollup(*AREA_KEYS).agg(
-        *[e.alias(n) for n, e in sums.items()], F.grouping_id().alias("_gid")
+    cities = log.groupBy(*AREA_KEYS).agg(*[e.alias(n) for n, e in sums.items()])
+    rolled = cities.rollup(*AREA_KEYS).agg(
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in sums], F.grouping_id().alias("_gid")
     )
     level = F.when(F.col("_gid") == 0, F.lit("city")).when(F.col("_gid") == 1, F.lit("province")).otherwise(F.lit("all"))
     shaped = shape_report(rolled.withColumn("level", level),

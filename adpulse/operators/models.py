@@ -78,7 +78,7 @@ def bid_rows(log: DataFrame) -> DataFrame:
     bids = log.where(kpi.is_bid()).withColumn("label", kpi.flag(kpi.is_win()).cast("double"))
     bids = _clean(bids, WIN_CATEGORICAL, WIN_NUMERIC)
     key = F.concat_ws("|", F.col("sessionid"), F.col("requestdate"), F.col("appid"))
-    return bids.withColumn("holdout", holdout_flag(key))
+    return bids.select("sessionid", "label", *WIN_CATEGORICAL, *WIN_NUMERIC, holdout_flag(key).alias("holdout"))
 
 
 def fit_win_model(bids: DataFrame) -> PipelineModel:
@@ -102,17 +102,15 @@ def impression_groups(log: DataFrame) -> DataFrame:
     groups = shaped.groupBy(*CLICK_CATEGORICAL).agg(
         F.count_if(kpi.is_show()).alias("impressions"), F.count_if(kpi.is_click()).alias("clicks")
     )
-    return groups.where(F.col("impressions") > 0).withColumn(
+    return groups.where("impressions + clicks > 0").withColumn(
         "holdout", holdout_flag(F.concat_ws("|", *CLICK_CATEGORICAL))
     )
 
 
 def _weighted_rows(groups: DataFrame) -> DataFrame:
-    clicked = F.least(F.col("clicks"), F.col("impressions")).cast("double")
-    pos = groups.withColumn("label", F.lit(1.0)).withColumn("weight", clicked)
-    neg = groups.withColumn("label", F.lit(0.0)).withColumn(
-        "weight", F.col("impressions").cast("double") - clicked
-    )
+    # Every click and every impression is a row, so the odds of the label are clicks per impression.
+    pos = groups.withColumn("label", F.lit(1.0)).withColumn("weight", F.col("clicks").cast("double"))
+    neg = groups.withColumn("label", F.lit(0.0)).withColumn("weight", F.col("impressions").cast("double"))
     return pos.unionByName(neg).where(F.col("weight") > 0)
 
 
@@ -125,7 +123,12 @@ def fit_click_model(groups: DataFrame) -> PipelineModel:
 
 
 def score_groups(model: PipelineModel, groups: DataFrame) -> DataFrame:
-    """Each feature combination with its counts and predicted click probability."""
+    """Each feature combination with its counts, predicted clicks per impression and click probability.
+
+    The two differ only where clicks outnumber impressions: a probability ends at 1.
+    """
     pred = model.transform(groups)
+    pred = pred.withColumn("_p", _probability(pred))
+    rate = F.col("_p") / (1 - F.col("_p"))
     return pred.select(*CLICK_CATEGORICAL, "impressions", "clicks", "holdout",
-                       _probability(pred).alias("click_probability"))
+                       rate.alias("clicks_per_impression"), F.least(rate, F.lit(1.0)).alias("click_probability"))

@@ -9,8 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.operators.joins import join_null_safe
-
 DEFAULT_SEED = 20260514
 
 
@@ -19,41 +17,13 @@ def uniform_sample(log: DataFrame, fraction: float = 0.01, seed: int = DEFAULT_S
     return log.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
-def stratified_sample(log: DataFrame, keys: list[str], k: int = 100, seed: int = DEFAULT_SEED,
-                      max_rounds: int = 12) -> DataFrame:
-    """Up to ``k`` rows per group, chosen uniformly without replacement.
+def stratified_sample(log: DataFrame, keys: list[str], k: int = 100, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``min(k, size)`` rows of each group, chosen uniformly without replacement.
 
-    Each row draws a uniform number and a group keeps the rows with its ``k``
-    smallest draws.  To keep the ranking window small, a group first drops
-    rows whose draw is above a cut-off sized so that about ``k + 6 sqrt(k) + 10``
-    rows survive, and only survivors are ranked.  A group left with fewer than
-    ``k`` survivors (very unlikely) is drawn again with a four times higher
-    cut-off over the same numbers, until the cut-off reaches 1.  Every group
-    therefore ends with exactly ``min(k, size)`` rows, and a hot group never
-    gathers in one task.
+    Each row draws a number and a group keeps its ``k`` smallest.  Spark applies
+    the limit on the rank before the shuffle too, so each task sends at most
+    ``k`` rows per group, however large the group is.
     """
-    drawn = log.withColumn("_u", F.rand(seed))
-    margin = k + 6.0 * (k ** 0.5) + 10.0
-    pending = (
-        drawn.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .select(*keys, F.least(F.lit(1.0), F.lit(margin) / F.col("_n")).alias("_cut"),
-                F.least(F.col("_n"), F.lit(k)).alias("_want"))
-    )
-    parts = []
-    for _ in range(max_rounds):
-        cand = join_null_safe(drawn, pending, keys).where(F.col("_u") <= F.col("_cut"))
-        got = cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("_got"))
-        status = join_null_safe(pending, got, keys, "left").withColumn("_got", F.coalesce("_got", F.lit(0)))
-        done = status.where(F.col("_got") >= F.col("_want")).select(*keys)
-        ranked = cand.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_u")))
-        parts.append(join_null_safe(ranked, done, keys, "left_semi").where(F.col("_rank") <= k))
-        pending = status.where(F.col("_got") < F.col("_want")).select(
-            *keys, F.least(F.lit(1.0), F.col("_cut") * 4).alias("_cut"), "_want"
-        )
-        if pending.isEmpty():
-            break
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.drop("_u", "_cut", "_want", "_rank")
+    by_draw = Window.partitionBy(*keys).orderBy("_draw")
+    ranked = log.withColumn("_draw", F.rand(seed)).withColumn("_rank", F.row_number().over(by_draw))
+    return ranked.where(F.col("_rank") <= k).drop("_draw", "_rank")

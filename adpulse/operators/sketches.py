@@ -28,6 +28,16 @@ def approx_devices_by(log: DataFrame, keys: list[str], rsd: float = DISTINCT_RSD
     )
 
 
+def devices_by(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Exact row counts and distinct device keys per group, for keys with many values.
+
+    Rows are first counted per group and device, which takes less memory than a
+    sketch for each of very many small groups.
+    """
+    per_device = log.groupBy(*keys, device_key().alias("_device")).agg(F.count(F.lit(1)).alias("_rows"))
+    return per_device.groupBy(*keys).agg(F.sum("_rows").alias("rows"), F.count("_device").alias("devices_est"))
+
+
 def approx_win_price_quantiles(log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Median, 90th and 99th percentile of winning prices per province.
 

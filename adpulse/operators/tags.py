@@ -2,7 +2,8 @@
 
 Every row gives its device a set of tags; a tag's weight is the number of rows
 carrying it, discounted by ``decay`` per day of age relative to the newest day
-in the log, so interests seen across many days and recently weigh most.
+in the log, so interests seen across many days and recently weigh most.  A row
+without a readable time has full weight but counts towards no day.
 
 Rows are exploded into (device, tag, day) and counted before anything is
 joined.  App tags of rows without their own name carry the app id and are
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from adpulse.functions import naming
 from adpulse.functions.devices import device_key
 from adpulse.functions.times import event_time
+from adpulse.sources.workspace import new_run_dir
 
 # Tag prefixes and the log column each comes from.
 FIELD_TAGS = [
@@ -51,23 +53,24 @@ def interest_tags(log: DataFrame, store: DataFrame, decay: float = DEFAULT_DECAY
     day = F.to_date(event_time(F.col("requestdate")))
     daily = (
         log.select(device_key().alias("device_key"), day.alias("day"), F.explode(_row_tags()).alias("tag"))
-        .where(F.col("device_key").isNotNull())
         .groupBy("device_key", "tag", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # Name app-id tags from the store (an empty stored name keeps the id).  The
-    # aggregated tags are joined once; other tags never match a store key.
-    names = store.select(F.concat(F.lit("appid:"), "appid").alias("tag"),
-                         F.concat(F.lit("app:"), F.nullif("appname", F.lit(""))).alias("_named"))
+    # The newest day and the tags both come from these sums, so the log is read once.
+    path = new_run_dir(log.sparkSession, "interest_tags")
+    daily.write.mode("errorifexists").parquet(path)
+    daily = log.sparkSession.read.parquet(path)
+    newest = daily.select(F.max("day")).scalar()
+    daily = daily.where(F.col("device_key").isNotNull())
+
+    # Only app-id tags need a name (an empty stored name keeps the id), so only they are joined.
     by_id = F.col("tag").startswith("appid:")
-    named = daily.join(names, "tag", "left").select(
-        "device_key",
-        F.when(by_id, F.coalesce("_named", F.concat(F.lit("app:"), F.substring("tag", 7, 1 << 20))))
-        .otherwise(F.col("tag")).alias("tag"),
-        "day",
-        "n",
-    )
-    newest = log.select(F.max(day)).scalar()
+    names = store.select(F.col("appid").alias("_id"), F.nullif("appname", F.lit("")).alias("_name"))
+    ids = daily.where(by_id).withColumn("_id", F.substring("tag", 7, 1 << 20)).join(names, "_id", "left")
+    ids = ids.select("device_key", F.concat(F.lit("app:"), F.coalesce("_name", "_id")).alias("tag"), "day", "n")
+    # An app seen on one day by name and by id is one tag on that day.
+    named = daily.where(~by_id).select("device_key", "tag", "day", "n").unionByName(ids)
+    named = named.groupBy("device_key", "tag", "day").agg(F.sum("n").alias("n"))
     age = F.coalesce(F.datediff(newest, F.col("day")), F.lit(0))
     return named.groupBy("device_key", "tag").agg(
         F.sum(F.col("n") * F.pow(F.lit(decay), age)).alias("weight"),

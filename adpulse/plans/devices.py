@@ -43,7 +43,7 @@ def approx_distinct_devices_by_area(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_distinct_devices_by_app(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and estimated distinct devices per app id."""
-    return sketches.approx_devices_by(load(spark, data_dir, "adlog"), ["appid"])
+    return sketches.devices_by(load(spark, data_dir, "adlog"), ["appid"])
 
 
 def approx_win_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

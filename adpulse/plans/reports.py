@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import kpis
 from adpulse.operators.dictionary import app_kpis, app_kpis_stored, latest_dictionary, parse_dictionary
-from adpulse.plans.tables import deliver, load, report_database
+from adpulse.plans.tables import JDBC_URL_KEY, deliver, load, report_database
 from adpulse.sources import sinks
 from adpulse.sources.workspace import new_run_dir
 
@@ -119,6 +119,9 @@ def area_count_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact area counts appended to the ``area_count_compact`` table."""
     url, props = report_database(spark)
     log = load(spark, data_dir, LOG_TABLE)
+    if not spark.conf.get(JDBC_URL_KEY, None):
+        # The in-memory database starts without tables; the report appends to one that exists.
+        sinks.write_jdbc_create(kpis.area_counts_compact(log.limit(0)), url, "area_count_compact", props)
     return run_area_count_append(log, url, "area_count_compact", props)
 
 

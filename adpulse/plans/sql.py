@@ -28,10 +28,10 @@ SELECT provincename, cityname,
                      AND coalesce(iswin, 0) = 1)) AS BIGINT) AS adWinReq,
        CAST(sum(myif(coalesce(requestmode, 0) = 2 AND coalesce(iseffective, 0) = 1)) AS BIGINT) AS adShow,
        CAST(sum(myif(coalesce(requestmode, 0) = 3 AND coalesce(iseffective, 0) = 1)) AS BIGINT) AS adClick,
-       coalesce(sum(myif(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1)
-                    * coalesce(winprice, 0.0) / 1000.0), 0.0) AS winprice,
-       coalesce(sum(myif(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1)
-                    * coalesce(adpayment, 0.0) / 1000.0), 0.0) AS adpayment
+       coalesce(sum(CASE WHEN myif(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1) = 1
+                         THEN coalesce(winprice, 0.0) / 1000.0 ELSE 0.0 END), 0.0) AS winprice,
+       coalesce(sum(CASE WHEN myif(coalesce(iseffective, 0) = 1 AND coalesce(isbilling, 0) = 1 AND coalesce(iswin, 0) = 1) = 1
+                         THEN coalesce(adpayment, 0.0) / 1000.0 ELSE 0.0 END), 0.0) AS adpayment
 FROM log
 GROUP BY provincename, cityname
 """

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.sources.versions import is_versioned, read_latest
 from adpulse.sources.workspace import new_run_dir
 
 
@@ -15,8 +16,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read the Parquet table ``name`` from ``data_dir``; of a versioned table, the newest complete version."""
+    path = table_path(data_dir, name)
+    return read_latest(spark, path) if is_versioned(spark, path) else spark.read.parquet(path)
 
 
 # Settings naming the report database; user and password are optional.
@@ -41,6 +43,9 @@ def report_database(spark: SparkSession) -> tuple[str, dict]:
             if value:
                 props[prop] = value
         return url, props
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise RuntimeError(f"no report database: set {JDBC_URL_KEY}; an in-memory one is not shared by a cluster's executors")
     name = "adpulse_" + uuid.uuid4().hex[:12]
     return f"jdbc:derby:memory:{name};create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 

@@ -20,7 +20,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
       small ones.
     * Lookup tables (the dictionary, the store, per-group sizes) are bounded by
       the app catalogue or the number of groups.  Spark measures each join
-      side against the 256 MB broadcast threshold and broadcasts it only below
+      side against the 64 MB broadcast threshold and broadcasts it only below
       that, so per-row lookups do not shuffle the log; larger sides get a
       shuffle join with skewed keys split.
     * ``hugeMethodLimit`` at the JVM's 8000-byte JIT limit makes Spark split
@@ -34,7 +34,7 @@ def recommended_conf(shuffle_partitions: int = 200) -> dict[str, str]:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.autoBroadcastJoinThreshold": "256MB",
+        "spark.sql.autoBroadcastJoinThreshold": "64MB",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.codegen.hugeMethodLimit": "8000",
         "spark.sql.session.timeZone": "UTC",

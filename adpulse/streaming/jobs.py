@@ -22,12 +22,17 @@ from adpulse.operators.kpis import (
     kpis_by,
     shape_report,
 )
-from adpulse.streaming.snapshots import committed_batches, publish_snapshot, snapshot_path
+from adpulse.streaming.snapshots import latest_snapshot, publish_snapshot
+
+
+# Spark ignores files dated more than this before the newest one it has seen.
+# Its own default of a week would drop files that are delivered late; this is a century.
+MAX_FILE_AGE = "36500d"
 
 
 def log_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered log text as a stream of lines (``value``); ``source`` may be a glob."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source).select("value")
@@ -155,8 +160,7 @@ def start_dictionary_publish(dict_lines: DataFrame, root: str, checkpoint: str,
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = [b for b in committed_batches(spark, root) if b <= batch_id]
-        base = spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(spark, root, previous[-1]))
+        base = spark.read.schema(STORE_SCHEMA).parquet(latest_snapshot(spark, root, up_to=batch_id))
         latest = dic.latest_dictionary(dic.parse_dictionary(batch)).select("appid", "appname", "line_no")
         merged = base.unionByName(latest).groupBy("appid").agg(
             F.max_by("appname", F.coalesce("line_no", F.lit(-(1 << 62)))).alias("appname"),
@@ -170,5 +174,4 @@ def start_dictionary_publish(dict_lines: DataFrame, root: str, checkpoint: str,
 
 def read_store_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete store snapshot as ``appid, appname``."""
-    done = committed_batches(spark, root)
-    return spark.read.schema(STORE_SCHEMA).parquet(snapshot_path(spark, root, done[-1])).select("appid", "appname")
+    return spark.read.schema(STORE_SCHEMA).parquet(latest_snapshot(spark, root)).select("appid", "appname")

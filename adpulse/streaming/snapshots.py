@@ -39,7 +39,20 @@ def snapshot_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids with a committed snapshot, in order."""
-    return sorted(b for b in _attempts(spark, root) if snapshot_path(spark, root, b))
+    return sorted(b for b, paths in _attempts(spark, root).items() if any(is_committed(spark, p) for p in paths))
+
+
+def latest_snapshot(spark: SparkSession, root: str, up_to: int | None = None) -> str | None:
+    """Folder of the newest committed snapshot, of batch ``up_to`` at most, or None.
+
+    The folder is listed once and markers are looked for from the newest batch down.
+    """
+    for batch, paths in sorted(_attempts(spark, root).items(), reverse=True):
+        if up_to is None or batch <= up_to:
+            for path in sorted(paths):
+                if is_committed(spark, path):
+                    return path
+    return None
 
 
 def publish_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
@@ -55,7 +68,5 @@ def publish_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """The newest committed snapshot, or an empty table before the first one."""
-    done = committed_batches(spark, root)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(snapshot_path(spark, root, done[-1]))
+    path = latest_snapshot(spark, root)
+    return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
