@@ -111,7 +111,9 @@ def fit(
 ) -> FactorisationMachine:
     """Fit by mini-batch gradient steps with a step size per weight (AdaGrad)."""
     rng = np.random.default_rng(seed)
-    model = FactorisationMachine(0.0, np.zeros(size, np.float32), rng.normal(0, 0.02, (size, rank)).astype(np.float32))
+    # Without rows to learn from, every score stays at one half.
+    spread = 0.02 if len(rows) else 0.0
+    model = FactorisationMachine(0.0, np.zeros(size, np.float32), rng.normal(0, spread, (size, rank)).astype(np.float32))
     # Both labels carry the same total weight, however rare one of them is.
     ones = float(labels.mean()) if len(rows) else 0.5
     weight = np.where(labels == 1, 0.5 / max(ones, 1e-6), 0.5 / max(1 - ones, 1e-6)) if 0 < ones < 1 else np.ones(len(rows))
