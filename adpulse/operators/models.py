@@ -9,8 +9,8 @@ distributed tree aggregations over the cached training rows.
 * Click model: clicks are logged as their own rows and cannot be tied to an
   impression, so impressions and clicks are first counted per combination of
   features; each combination then trains as two weighted rows, clicks with
-  label 1 and unclicked impressions with label 0.  This fits the same model as
-  one row per impression would, on a table the size of the feature space.
+  label 1 and impressions with label 0.  All of both are used, and the odds of
+  the label are the clicks per impression.
 
 Rows are split into training and held-out parts by a hash of a stable key, so
 the split is the same in every run and on every retry.
@@ -42,18 +42,21 @@ CLICK_CATEGORICAL = [
     "adspacetypename",
 ]
 
+# Strong enough that combinations seen a few times do not get extreme odds.
+CLICK_SHRINK = 0.3
+
 
 def holdout_flag(key: Column, percent: int = 20) -> Column:
     """True for about ``percent``% of keys, chosen by a stable hash."""
     return F.pmod(F.xxhash64(key), F.lit(100)) < F.lit(percent)
 
 
-def _pipeline(categorical: list[str], numeric: list[str], weight: str | None = None) -> Pipeline:
+def _pipeline(categorical: list[str], numeric: list[str], weight: str | None = None, shrink: float = 0.001) -> Pipeline:
     hasher = FeatureHasher(
         inputCols=categorical + numeric, outputCol="features", numFeatures=NUM_FEATURES,
         categoricalCols=categorical,
     )
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=shrink)
     if weight:
         lr.setWeightCol(weight)
     return Pipeline(stages=[hasher, lr])
@@ -117,7 +120,7 @@ def _weighted_rows(groups: DataFrame) -> DataFrame:
 def fit_click_model(groups: DataFrame) -> PipelineModel:
     """Fit the click model on the non-held-out feature combinations."""
     train = _weighted_rows(groups.where(~F.col("holdout"))).persist()
-    model = _pipeline(CLICK_CATEGORICAL, [], weight="weight").fit(train)
+    model = _pipeline(CLICK_CATEGORICAL, [], weight="weight", shrink=CLICK_SHRINK).fit(train)
     train.unpersist()
     return model
 
