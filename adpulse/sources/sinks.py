@@ -10,6 +10,7 @@ transaction per partition, so a failed partition rolls back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adpulse.sources.versions import write_version
 
@@ -60,7 +61,12 @@ def write_json_parts(df: DataFrame, path: str) -> None:
 
 
 def _jdbc(df: DataFrame, url: str, table: str, mode: str, properties: dict | None) -> None:
-    df.write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
+    # Databases have no NaN or infinity; such sums arrive as null.
+    finite = [
+        F.when(F.abs(F.col(name)) < float("inf"), F.col(name)).alias(name) if kind == "double" else F.col(name)
+        for name, kind in df.dtypes
+    ]
+    df.select(*finite).write.jdbc(url=url, table=table, mode=mode, properties=dict(properties or {}))
 
 
 def write_jdbc_create(df: DataFrame, url: str, table: str, properties: dict | None = None) -> None:

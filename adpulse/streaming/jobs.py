@@ -139,6 +139,34 @@ def start_hourly_kpis(lines: DataFrame, table: str, checkpoint: str, lateness: s
     return _trigger(writer, available_now, interval).start(table)
 
 
+def start_click_attribution(impressions: DataFrame, clicks: DataFrame, table: str, checkpoint: str,
+                            within: str = "1 hour", lateness: str | None = None, available_now: bool = True,
+                            interval: str = "1 minute") -> StreamingQuery:
+    """Append each click that follows its impression by at most ``within`` to the Parquet table at ``table``.
+
+    Both sides wait for each other in the state, so it does not matter which
+    arrives first.  By default they wait for ever, and no delivery comes too
+    late.  With ``lateness`` set, rows older than that behind the newest ones
+    may be dropped, and the state keeps only what can still match; set it where
+    the longest delay is known.
+    """
+    shown = impressions.where("showntime IS NOT NULL").select(
+        F.col("impression_id").alias("_shown_id"), "order_id", "userid", "appid", "showntime",
+        F.timestamp_millis("showntime").alias("_shown"),
+    )
+    clicked = clicks.where("clicktime IS NOT NULL").select(
+        "click_id", "impression_id", "clicktime", F.timestamp_millis("clicktime").alias("_clicked")
+    )
+    if lateness:
+        shown, clicked = shown.withWatermark("_shown", lateness), clicked.withWatermark("_clicked", lateness)
+    in_time = F.expr(f"impression_id = _shown_id AND _clicked >= _shown AND _clicked <= _shown + INTERVAL {within}")
+    matched = clicked.join(shown, in_time).select(
+        "click_id", "impression_id", "order_id", "userid", "appid", (F.col("clicktime") - F.col("showntime")).alias("delay_ms")
+    )
+    writer = matched.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(table)
+
+
 STORE_SCHEMA = "appid string, appname string, line_no bigint"
 
 

@@ -52,6 +52,13 @@ def test_jdbc_append_adds_again(spark, counts):
     assert _read(spark, url, "t").count() == 6
 
 
+def test_jdbc_has_null_for_sums_that_are_no_number(spark):
+    url = _url()
+    sums = spark.createDataFrame([("a", 1.5), ("b", float("nan")), ("c", float("-inf")), ("d", None)], "k string, v double")
+    sinks.write_jdbc_create(sums, url, "t", DERBY)
+    assert sorted(rows(_read(spark, url, "t"))) == [("a", 1.5), ("b", None), ("c", None), ("d", None)]
+
+
 def test_json_single_file(spark, counts, scratch):
     sinks.write_json_single(counts, f"{scratch}/j")
     parts = [f for f in spark.read.text(f"{scratch}/j").select(F.input_file_name()).distinct().collect()]

@@ -144,3 +144,25 @@ def test_stop_midway_and_restart(spark, delivered, scratch):
     got = spark.read.parquet(table).select(*SUMMARY_COLUMNS)
     expected = ops.parse_log(delivered).select(*SUMMARY_COLUMNS)
     assert same_rows(rows(got), rows(expected)) is None
+
+
+@pytest.mark.parametrize("clicks_first", [True, False])
+def test_click_attribution_in_any_order(spark, scratch, clicks_first):
+    hour = 3_600_000
+    schemas = {
+        "shown": "impression_id long, order_id long, userid string, appid string, showntime long",
+        "clicks": "click_id long, impression_id long, clicktime long",
+    }
+    shown = [(1, 7, "u", "a", 1000), (2, None, None, "", 2000), (None, 7, "u", "a", 1000), (3, 7, "u", "a", None)]
+    clicks = [(10, 1, 1000), (11, 1, 1000 + hour), (12, 1, 1001 + hour), (13, 1, 999), (14, 2, 2500), (15, 9, 1000),
+              (16, None, 1000), (17, 3, 1000), (18, 2, None)]
+    deliveries = [("clicks", clicks), ("shown", shown)] if clicks_first else [("shown", shown), ("clicks", clicks)]
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}/part=0")
+    for name, rows_of in [*deliveries, ("clicks", [])]:
+        spark.createDataFrame(rows_of, schemas[name]).write.mode("append").parquet(f"{scratch}/{name}/part=1")
+        both = [spark.readStream.schema(s).parquet(f"{scratch}/{n}/part=*/*.parquet") for n, s in schemas.items()]
+        jobs.start_click_attribution(*both, f"{scratch}/table", f"{scratch}/cp").awaitTermination()
+    assert sorted(rows(spark.read.parquet(f"{scratch}/table"))) == [
+        (10, 1, 7, "u", "a", 0), (11, 1, 7, "u", "a", hour), (14, 2, None, None, "", 500)
+    ]
