@@ -1,10 +1,8 @@
-"""Per-batch snapshot folders written from ``foreachBatch``.
+"""Snapshots written from ``foreachBatch``: versions numbered by their batch.
 
-A batch's result goes to ``batch=<id>.<attempt>``.  A replayed batch (after a
-restart) keeps a snapshot that an earlier attempt committed, since the same
-inputs give the same result; otherwise it writes a fresh attempt folder.
-Nothing is written over or deleted, and readers take the newest committed
-batch.
+A replayed batch (after a restart) keeps a snapshot that an earlier attempt
+completed, since the same inputs give the same result; otherwise it writes a
+fresh attempt.  See ``adpulse.sources.versions`` for the layout.
 """
 
 from __future__ import annotations
@@ -13,60 +11,35 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.sources.files import is_committed, list_dirs
-
-_PREFIX = "batch="
-
-
-def _attempts(spark: SparkSession, root: str) -> dict[int, list[str]]:
-    out: dict[int, list[str]] = {}
-    for name in list_dirs(spark, root):
-        if not name.startswith(_PREFIX):
-            continue
-        batch, _, _ = name[len(_PREFIX):].partition(".")
-        if batch.isdigit():
-            out.setdefault(int(batch), []).append(f"{root.rstrip('/')}/{name}")
-    return out
-
-
-def snapshot_path(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """Folder of the committed snapshot of one batch, or None."""
-    for path in sorted(_attempts(spark, root).get(batch_id, [])):
-        if is_committed(spark, path):
-            return path
-    return None
+from adpulse.sources.files import is_committed
+from adpulse.sources.versions import complete_versions, version_path, versions
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids with a committed snapshot, in order."""
-    return sorted(b for b, paths in _attempts(spark, root).items() if any(is_committed(spark, p) for p in paths))
+    """Batch ids with a complete snapshot, in order."""
+    return sorted({batch for batch, _ in complete_versions(spark, root)})
 
 
 def latest_snapshot(spark: SparkSession, root: str, up_to: int | None = None) -> str | None:
-    """Folder of the newest committed snapshot, of batch ``up_to`` at most, or None.
-
-    The folder is listed once and markers are looked for from the newest batch down.
-    """
-    for batch, paths in sorted(_attempts(spark, root).items(), reverse=True):
-        if up_to is None or batch <= up_to:
-            for path in sorted(paths):
-                if is_committed(spark, path):
-                    return path
+    """Folder of the newest complete snapshot, of batch ``up_to`` at most, or None."""
+    for batch, path in versions(spark, root):
+        if (up_to is None or batch <= up_to) and is_committed(spark, path):
+            return path
     return None
 
 
 def publish_snapshot(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write a batch's complete result unless an earlier attempt committed it; return its folder."""
+    """Write a batch's complete result unless an earlier attempt completed it; return its folder."""
     spark = df.sparkSession
-    done = snapshot_path(spark, root, batch_id)
-    if done:
-        return done
-    path = f"{root.rstrip('/')}/{_PREFIX}{batch_id:012d}.{uuid.uuid4().hex[:12]}"
+    for batch, path in versions(spark, root):
+        if batch == batch_id and is_committed(spark, path):
+            return path
+    path = f"{version_path(root, batch_id)}.{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The newest committed snapshot, or an empty table before the first one."""
+    """The newest complete snapshot, or an empty table before the first one."""
     path = latest_snapshot(spark, root)
     return spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)

@@ -62,3 +62,19 @@ def test_replayed_batch_keeps_its_snapshot(spark, scratch):
     publish_snapshot(b, root, 1)
     assert committed_batches(spark, root) == [0, 1]
     assert [tuple(r) for r in read_latest_snapshot(spark, root, "k string, n bigint").collect()] == [("y", 2)]
+
+
+def test_newest_of_many_snapshots_is_found_quickly(spark, tmp_path):
+    import time
+
+    from adpulse.sources.versions import version_path
+    from adpulse.streaming.snapshots import latest_snapshot
+
+    for batch in range(2000):
+        folder = tmp_path / version_path("", batch)[1:]
+        folder.mkdir()
+        if batch < 1999:
+            (folder / "_SUCCESS").touch()
+    start = time.perf_counter()
+    assert latest_snapshot(spark, str(tmp_path)).endswith("1998")
+    assert time.perf_counter() - start < 5
