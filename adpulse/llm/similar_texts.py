@@ -8,10 +8,12 @@ on the next sampled shingle.  Two sets at the threshold share a sample with a
 chance of 80 %, so runs are repeated until the target recall is reached.
 
 What is still large after the last split is nearly always one group of near
-copies.  There every set is compared with one pivot per bucket instead of with
-all others; each run has other pivots, which ties the group together at a cost
-that grows with its size and not with its square.  All pairs found this way are
-verified on their exact shingle sets, and groups are the connected components.
+copies.  There every set is compared with two pivots per bucket instead of with
+all others, at a cost that grows with the group's size and not with its square.
+One pivot is the set with the smallest id, another one in each run; the other is
+the most typical set, such as the original that all copies resemble more than
+they do each other.  All pairs found this way are verified on their exact shingle
+sets, and groups are the connected components.
 
 A text of fewer than five words is one shingle; null texts and texts without
 words resemble nothing and are groups of their own.  A null id takes part, but
@@ -107,6 +109,12 @@ def candidate_pairs(sets: DataFrame, runs: int, depth: int, bucket_size: int) ->
         open_rows = shared.where(F.col("size") > bucket_size)
         if level == depth - 1:
             pairs.append(open_rows.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+            # The set that meets the most others over all runs is the most typical one of its bucket.
+            met = open_rows.groupBy("id").agg(F.sum("size").alias("met"))
+            typical = F.max_by("id", F.struct("met", F.xxhash64("id", path))).alias("typical")
+            typical = open_rows.join(met, "id").groupBy(path).agg(typical)
+            ends = [F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b")]
+            pairs.append(open_rows.join(typical, path).where("id != typical").select(*ends))
         open_rows = open_rows.drop("size", "pivot")
     found = pairs[0]
     for more in pairs[1:]:

@@ -148,3 +148,17 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert surrogates.with_surrogates(no_docs, "k").count() == 0
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("call +1 (%03d) 555-%04d", F.col("id") % 10, "id").alias("text"))
     assert surrogates.shared_surrogates(surrogates.entities(many, "k")).count() == 0
+
+
+def test_copies_that_resemble_only_their_original_form_one_group(spark):
+    # Made-up text: each copy changes two other words of the original, so two copies share too little.
+    original = [f"w{i}" for i in range(110)]
+    texts = []
+    for i in range(150):
+        copy = list(original)
+        copy[5 + i % 45], copy[55 + i * 7 % 50] = f"x{i}", f"y{i}"
+        texts.append((i, " ".join(copy)))
+    docs = spark.createDataFrame([*texts, (500, " ".join(original))], "doc_id long, text string")
+    sizes = Counter(r.group_id for r in similar_texts.similar_text_groups(docs).collect())
+    # Copies are found by samples, and here all of them lie close to the threshold.
+    assert max(sizes.values()) >= 0.95 * 151
