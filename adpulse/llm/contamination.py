@@ -86,10 +86,14 @@ def find_items(
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame, max_broadcast_rows: int = 500_000) -> DataFrame:
-    """``docs`` without the documents that contain an item; columns stay as they are."""
-    found = store(find_items(docs, items).select(F.col("doc_id").alias("found_id")).distinct(), "contamination")
+    """``docs`` without the documents that contain an item; columns stay as they are.
+
+    Each text is judged on its own, also where ids are null or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = store(find_items(texts, items).select(F.col("doc_id").alias("found_text")).distinct(), "contamination")
     found = broadcast_if_small(found, max_broadcast_rows)
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_text"], "left_anti")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,11 +186,25 @@ def similar_text_groups(
 
 
 def one_per_group(docs: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """``docs`` with one document of each group of similar texts, the one with the smallest id."""
-    groups = similar_text_groups(docs)
-    dropped = groups.where("doc_id != group_id OR doc_id IS NULL AND group_id IS NOT NULL").select(F.col("doc_id").alias("dropped_id"))
-    dropped = broadcast_if_small(store(dropped.distinct(), "similar-texts"), max_broadcast_rows)
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]), "left_anti")
+    """``docs`` with one document of each group of similar texts, the one with the smallest id.
+
+    Rows whose id is null or not their own are told apart by id and text, and
+    rank after all others; those equal in both are one document.
+    """
+    unclear = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 OR doc_id IS NULL")
+    unclear = store(unclear.select(F.col("doc_id").alias("unclear_id")), "similar-texts")
+    rows = docs.select("*", F.col("doc_id").cast("long").alias("_row_id"))
+    if not unclear.isEmpty():
+        unclear = broadcast_if_small(unclear, max_broadcast_rows)
+        # Half the range of the hash, so that it is positive and nearly always above the ids.
+        told_apart = docs.select("*", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("_row_id"))
+        told_apart = told_apart.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id")), "left_semi")
+        rows = rows.join(unclear, F.col("doc_id").eqNullSafe(F.col("unclear_id")), "left_anti")
+        rows = rows.unionByName(told_apart.dropDuplicates(["_row_id"]))
+    groups = similar_text_groups(rows.select(F.col("_row_id").alias("doc_id"), "text"))
+    dropped = store(groups.where("doc_id != group_id").select(F.col("doc_id").alias("dropped_id")), "similar-texts")
+    dropped = broadcast_if_small(dropped, max_broadcast_rows)
+    return rows.join(dropped, F.col("_row_id") == F.col("dropped_id"), "left_anti").drop("_row_id")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

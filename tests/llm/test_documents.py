@@ -162,3 +162,19 @@ def test_copies_that_resemble_only_their_original_form_one_group(spark):
     sizes = Counter(r.group_id for r in similar_texts.similar_text_groups(docs).collect())
     # Copies are found by samples, and here all of them lie close to the threshold.
     assert max(sizes.values()) >= 0.95 * 151
+
+
+def test_rows_without_an_id_of_their_own_are_judged_one_by_one(spark):
+    # Made-up texts: near copies, exact copies and clean texts among rows with a null or shared id.
+    text = sentence(1, 60)
+    near = sentence(1, 59) + " changed"
+    rows = [(None, text), (None, near), (None, sentence(2, 40)), (None, sentence(3, 40)), (None, sentence(3, 40)),
+            (4, sentence(4, 40)), (4, near), (5, text), (6, sentence(6, 40)), (6, sentence(6, 40))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter((r.doc_id, r.text) for r in similar_texts.one_per_group(docs).collect())
+    expected = [(None, sentence(2, 40)), (None, sentence(3, 40)), (4, sentence(4, 40)), (5, text), (6, sentence(6, 40))]
+    assert kept == Counter(expected)
+    items = spark.createDataFrame([(1, sentence(2, 30)), (2, sentence(4, 30))], "item_id long, text string")
+    left = contamination.without_contaminated(docs, items)
+    clean = [r for r in rows if r[1] not in (sentence(2, 40), sentence(4, 40))]
+    assert Counter(map(tuple, left.collect())) == Counter(clean)
