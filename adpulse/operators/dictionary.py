@@ -121,13 +121,17 @@ def partial_by_name(log: DataFrame, extra_keys: list[str], aggs: dict) -> DataFr
 
 def name_partials(partials: DataFrame, names: DataFrame, source: str) -> DataFrame:
     """Add ``appName`` to pre-aggregated rows from the dictionary (``source='dictionary'``) or store."""
+    # Rows with a name of their own match nothing.  The second key spreads them by that name;
+    # with the id alone, which they lack, a shuffle join would send all of them to one task.
+    lookup = _lookup_table(names, "_lk_name").withColumn("_lk_spread", F.xxhash64("_lk_id"))
+    spread = F.xxhash64(F.coalesce("_lookup_id", "_own"))
     joined = partials.join(
-        _lookup_table(names, "_lk_name"), F.col("_lookup_id") == F.col("_lk_id"), "left"
+        lookup, (F.col("_lookup_id") == F.col("_lk_id")) & (spread == F.col("_lk_spread")), "left"
     )
     # In a partial row the own name is set, or the id needs a lookup, or neither.
     fill = naming.name_from_dictionary if source == "dictionary" else naming.name_from_store
     name = fill(F.col("_own"), F.col("_lookup_id"), F.col("_lk_name"))
-    return joined.withColumn("appName", name).drop("_lk_id", "_lk_name", "_own", "_lookup_id")
+    return joined.withColumn("appName", name).drop("_lk_id", "_lk_name", "_lk_spread", "_own", "_lookup_id")
 
 
 def kpis_by_app_name(log: DataFrame, names: DataFrame, source: str, rules: str,

@@ -73,3 +73,22 @@ def test_small_dictionary_lookup_is_broadcast(spark, sf01):
     df = dictionary_jobs.app_name_resolution(spark, sf01)
     df.write.format("noop").mode("overwrite").save()
     assert "BroadcastHashJoin" in _formatted(df)
+
+
+def test_rows_that_need_no_lookup_are_spread_over_tasks(spark):
+    from adpulse.operators.dictionary import name_partials
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        partials = spark.range(400).selectExpr("concat('app', id) _own", "cast(null as string) _lookup_id", "id")
+        partials = partials.union(spark.sql("select null, 'x1', 1000L"))
+        names = spark.createDataFrame([("x1", "Named"), ("x2", "Other")], "appid string, appname string")
+        named = name_partials(partials, names, "store").withColumn("task", F.spark_partition_id())
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = named.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {r.appName for r in found} == {f"app{i}" for i in range(400)} | {"Named"}
+    assert len({r.task for r in found}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
