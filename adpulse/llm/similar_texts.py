@@ -8,12 +8,13 @@ on the next sampled shingle.  Two sets at the threshold share a sample with a
 chance of 80 %, so runs are repeated until the target recall is reached.
 
 What is still large after the last split is nearly always one group of near
-copies.  There every set is compared with two pivots per bucket instead of with
-all others, at a cost that grows with the group's size and not with its square.
-One pivot is the set with the smallest id, another one in each run; the other is
-the most typical set, such as the original that all copies resemble more than
-they do each other.  All pairs found this way are verified on their exact shingle
-sets, and groups are the connected components.
+copies.  Sets that meet in such buckets, in any run and also through others, form
+a crowd, and every set of a crowd is compared with every other one.  A crowd is
+cut into blocks, and a task counts the shingles that two blocks share by matrix
+products.  It returns the number of links of each set and one link that ties it
+to its group, so the rows written do not grow with the number of pairs.  Pairs
+from small buckets are verified one by one on their exact shingle sets.  Groups
+are the connected components.
 
 A text of fewer than five words is one shingle; null texts and texts without
 words resemble nothing and are groups of their own.  A null id takes part, but
@@ -94,8 +95,11 @@ def sampled_paths(docs: DataFrame, runs: int, depth: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, set_id binary, paths array<long>")
 
 
-def candidate_pairs(sets: DataFrame, runs: int, depth: int, bucket_size: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of ``sets (id, paths)`` that meet in a bucket."""
+def candidate_pairs(sets: DataFrame, runs: int, depth: int, bucket_size: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs ``a < b`` of ``sets (id, paths)`` that meet in a small bucket, and edges ``(u, v)`` of crowds.
+
+    The edges tie each set in a bucket that stays large to the smallest id there.
+    """
     levels = [F.element_at("paths", F.col("run") * depth + level + 1).alias(f"path_{level}") for level in range(depth)]
     open_rows = sets.select("id", "paths", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")).select("id", *levels)
     pairs = []
@@ -108,30 +112,33 @@ def candidate_pairs(sets: DataFrame, runs: int, depth: int, bucket_size: int) ->
         pairs.append(small.select("a", F.explode(F.slice("ids", F.col("at") + 2, F.lit(bucket_size))).alias("b")))
         open_rows = shared.where(F.col("size") > bucket_size)
         if level == depth - 1:
-            pairs.append(open_rows.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-            # The set that meets the most others over all runs is the most typical one of its bucket.
-            met = open_rows.groupBy("id").agg(F.sum("size").alias("met"))
-            typical = F.max_by("id", F.struct("met", F.xxhash64("id", path))).alias("typical")
-            typical = open_rows.join(met, "id").groupBy(path).agg(typical)
-            ends = [F.least("id", "typical").alias("a"), F.greatest("id", "typical").alias("b")]
-            pairs.append(open_rows.join(typical, path).where("id != typical").select(*ends))
+            crowded = open_rows.select(F.col("id").alias("u"), F.col("pivot").alias("v")).distinct()
         open_rows = open_rows.drop("size", "pivot")
     found = pairs[0]
     for more in pairs[1:]:
         found = found.unionByName(more)
-    return found.distinct()
+    return found.distinct(), crowded
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, threshold: float, max_broadcast_rows: int) -> DataFrame:
-    """The ``pairs (a, b)`` of document ids whose shingle sets have at least the Jaccard similarity ``threshold``."""
-    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    needed = broadcast_if_small(store(needed, "similar-texts"), max_broadcast_rows)
+def shingles_of(docs: DataFrame, ids: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """``id`` and ``shingles`` of the documents in ``ids (id)``."""
+    needed = broadcast_if_small(store(ids.distinct(), "similar-texts"), max_broadcast_rows)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingle_set(t.as_py()).tobytes() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed, "id", "left_semi")
+    return texts.mapInArrow(extract, "id long, shingles binary").dropDuplicates(["id"])
+
+
+def verified_links(sets: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs (a, b)`` of ``sets (id, shingles, crowd)`` with at least the Jaccard similarity ``threshold``.
+
+    Pairs within a crowd are left out.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             similar = []
@@ -146,14 +153,81 @@ def verified_links(docs: DataFrame, pairs: DataFrame, threshold: float, max_broa
                 similar.append(shared >= threshold * (least + most - shared) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(needed, "id", "left_semi")
-    sets = store(texts.mapInArrow(extract, "id long, shingles binary").dropDuplicates(["id"]), "similar-texts")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b"
-    )
+    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"), F.col("crowd").alias("crowd_a"))
+    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"), F.col("crowd").alias("crowd_b"))
+    both = pairs.join(one, "a").join(two, "b").where("crowd_a IS NULL OR crowd_b IS NULL OR crowd_a != crowd_b")
     return both.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def similar_sets(sets: list[np.ndarray], first: int, threshold: float) -> np.ndarray:
+    """Which sets are similar, as a symmetric matrix.
+
+    The ``first`` sets are compared with the others, or all with each other if there are no others.
+    """
+    sizes = np.array([len(s) for s in sets])
+    names, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(names, kind="stable")
+    _, column, holders = np.unique(names[order], return_inverse=True, return_counts=True)
+    # A shingle of one set alone is shared with none.
+    common = holders > 1
+    used = common[column]
+    owner, column = owner[order][used], (np.cumsum(common) - 1)[column[used]]
+    rows, others = slice(0, first), slice(first if first < len(sets) else 0, len(sets))
+    shared = np.zeros((first, others.stop - others.start), np.float32)
+    for at in range(0, int(common.sum()), 4096):
+        low, high = np.searchsorted(column, (at, at + 4096))
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[owner[low:high], column[low:high] - at] = 1
+        shared += part[rows] @ part[others].T
+    either = sizes[rows, None] + sizes[None, others] - shared
+    similar = np.zeros((len(sets), len(sets)), bool)
+    similar[rows, others] = shared >= threshold * either - 1e-9
+    np.fill_diagonal(similar, False)
+    return similar | similar.T
+
+
+def first_in_reach(linked: np.ndarray) -> np.ndarray:
+    """For each node of a symmetric matrix of links the first node of its component."""
+    first = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        reached = np.array([start]) if first[start] < 0 else np.array([], int)
+        while len(reached):
+            first[reached] = start
+            reached = np.flatnonzero(linked[reached].any(0) & (first < 0))
+    return first
+
+
+def crowd_links(sets: DataFrame, threshold: float, max_broadcast_rows: int, max_block: int = 2048) -> DataFrame:
+    """``id``, ``tied_to`` and ``n_links`` for the similar ones among ``sets (id, shingles, crowd)`` of each crowd.
+
+    A set has one row for each pair of blocks in which it has links; their
+    ``n_links`` add up to all of its links in the crowd.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("second", "ascending"), ("id", "ascending")])
+        found = [np.frombuffer(s.as_py(), np.uint64) for s in table.column("shingles")]
+        ids, first = table.column("id").to_numpy(), len(found) - int(table.column("second").to_numpy().sum())
+        if not 0 < first or len(found) < 2 or first == len(found) and table.column("low")[0] != table.column("high")[0]:
+            return pa.table([pa.array([], pa.int64())] * 3, ["id", "tied_to", "n_links"])
+        linked = similar_sets(found, first, threshold)
+        count, tied_to = linked.sum(1), ids[first_in_reach(linked)]
+        return pa.table([ids[count > 0], tied_to[count > 0], count[count > 0]], ["id", "tied_to", "n_links"])
+
+    # More blocks for larger crowds, so that both the tasks and the copies of each set stay few.
+    blocks = F.ceil(F.greatest(F.sqrt("size") / 8, F.col("size") / max_block)).cast("int")
+    sizes = sets.where("crowd IS NOT NULL").groupBy("crowd").agg(F.count(F.lit(1)).alias("size")).select("crowd", blocks.alias("blocks"))
+    sizes = broadcast_if_small(store(sizes, "similar-texts"), max_broadcast_rows)
+    placed = sets.join(sizes, "crowd").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    placed = placed.select(
+        "id", "shingles", "crowd", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).cast("int").alias("second"),
+    )
+    # Dealt by all three, as rows dealt by crowd alone would leave a whole crowd to one task.
+    return placed.repartition("crowd", "low", "high").groupBy("crowd", "low", "high").applyInArrow(compare, "id long, tied_to long, n_links long")
+
+
 def similar_text_groups(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -166,18 +240,22 @@ def similar_text_groups(
 
     ``group_id`` is the smallest id in the document's group; a text that
     resembles no other is its own group.  ``n_links`` counts the different texts
-    that the document's text was found similar to: all of them, except in very
-    large groups, where every text is tied to the group by a few links.
+    that the document's text was found similar to.
     """
     runs = runs_needed(threshold, depth, recall)
     paths = store(sampled_paths(docs, runs, depth), "similar-texts")
     sets = paths.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     sets = store(sets, "similar-texts")
     first = paths.join(sets.select(F.col("id").alias("doc_id"), "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id"])
-    pairs = store(candidate_pairs(first.select(F.col("doc_id").alias("id"), "paths"), runs, depth, bucket_size), "similar-texts")
-    links = store(verified_links(docs, pairs, threshold, max_broadcast_rows), "similar-texts")
-    groups = connected_components(links.select(F.col("a").alias("u"), F.col("b").alias("v")))
-    counts = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    pairs, crowded = candidate_pairs(first.select(F.col("doc_id").alias("id"), "paths"), runs, depth, bucket_size)
+    pairs = store(pairs, "similar-texts")
+    crowds = store(connected_components(crowded).select(F.col("node").alias("id"), F.col("component").alias("crowd")), "similar-texts")
+    needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowds.select("id"))
+    shingles = store(shingles_of(docs, needed, max_broadcast_rows).join(crowds, "id", "left"), "similar-texts")
+    links = verified_links(shingles, pairs, threshold).select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("tied_to"), F.lit(1).alias("n_links"))
+    links = store(links.unionByName(crowd_links(shingles, threshold, max_broadcast_rows)), "similar-texts")
+    groups = connected_components(links.select(F.col("id").alias("u"), F.col("tied_to").alias("v")))
+    counts = links.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = sets.join(groups.join(counts, "node").withColumnRenamed("node", "id"), "id", "left").where("copies > 1 OR n_links > 0")
     linked = store(linked.select("set_id", F.coalesce("component", "id").alias("group_id"), "n_links"), "similar-texts")
     return paths.select("doc_id", "set_id").join(broadcast_if_small(linked, max_broadcast_rows // 4), "set_id", "left").select(

@@ -59,6 +59,24 @@ def test_similar_texts_in_a_large_group(spark):
     assert {r.group_id for r in groups.collect()} == {0}
 
 
+def test_links_in_large_groups_equal_brute_force(spark):
+    # Made-up near copies with one or two words changed: many pairs lie on either side of the threshold.
+    texts = []
+    for i in range(400):
+        words = sentence(1 + i % 2, 100).split()
+        words[i * 7 % 100] = f"x{i}"
+        if i % 3:
+            words[i * 13 % 100] = f"y{i}"
+        texts.append((i, " ".join(words)))
+    sets = [set(similar_texts.shingle_set(t).tolist()) for _, t in texts]
+    pairs = [(a, b) for a, b in itertools.combinations(range(400), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.doc_id: (r.group_id, r.n_links) for r in similar_texts.similar_text_groups(docs).collect()}
+    links = Counter(itertools.chain(*pairs))
+    assert len(pairs) > 5_000 and {i: n for i, (_, n) in got.items()} == {i: links[i] for i in range(400)}
+    assert all(got[a][0] == got[b][0] for a, b in pairs)
+
+
 def test_contamination(spark, odd_docs, no_docs):
     # Made-up test items: one inside the long text, one with too few of its words there, and odd ones.
     long_words = sentence(7, 30_000).split()
