@@ -9,7 +9,8 @@ checks a corpus for collisions all the same.
 
 Case does not distinguish entities: the surrogate of an upper-case spelling is
 the upper-case spelling of the surrogate.  Numbers become surrogates only if
-their check digit makes them payment cards.  Null texts stay null; empty texts
+their check digit makes them payment cards.  A card may stand beside other
+numbers, such as its expiry date, so parts of a row of numbers are tried too.  Null texts stay null; empty texts
 and texts without entities are unchanged; rows that repeat are treated alike.
 """
 
@@ -56,7 +57,7 @@ PATTERNS: tuple[tuple[str, str, re.Pattern], ...] = (
     ("ip", DIGIT, re.compile(r"(?<![\w.])()((?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?!\.?\w)")),
     ("phone", DIGIT, re.compile(r"(?<![\w+])(\+\d{1,3}[ .-]?)(\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4})(?!\w)")),
     ("phone", "-", re.compile(r"(?<![\w+.-])()(\(?\d{3}\)?[ .-]\d{3}-\d{4})(?![\w-])")),
-    ("card", DIGIT, re.compile(r"(?<![\w.-])()(\d(?:[ -]?\d){12,18})(?![\w-])")),
+    ("card", DIGIT, re.compile(r"(?<![\w.-])()(\d(?:[ -]?\d){12,})(?![\w-])")),
     ("social", "-", re.compile(r"(?<![\w-])()(\d{3}-\d{2}-\d{4})(?![\w-])")),
     ("person", "", re.compile(
         rf"\b((?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora?|Г-н|Г-жа)\.? )({_CAPITALISED}(?: {_CAPITALISED})?)")),
@@ -104,6 +105,27 @@ def check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def card_spans(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Parts of a row of numbers that are as long as a card number: the whole row, then from left to right, longest first.
+
+    Only the last number of a part may have fewer than four digits, so rows of small numbers are no cards.
+    """
+    numbers = [m.span() for m in re.compile(r"\d+").finditer(text, start, end)]
+    if sum(high - low for low, high in numbers) <= 19:
+        yield start, end
+    for i, (first, _) in enumerate(numbers):
+        ends, digits = [], 0
+        for low, high in numbers[i:]:
+            digits += high - low
+            if digits > 19:
+                break
+            if digits >= 13:
+                ends.append(high)
+            if high - low < 4:
+                break
+        yield from ((first, last) for last in reversed(ends))
+
+
 def _card(key: bytes, value: str) -> str | None:
     digits = re.sub(r"\D", "", value)
     if check_digit(digits[:-1]) != digits[-1]:
@@ -173,11 +195,15 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[tuple[str, str, s
         if not (digits if sign == DIGIT else sign in text):
             continue
         fresh_spans = []
-        for match in pattern.finditer(text):
-            start, end = match.span(2)
+        found = (m.span(2) for m in pattern.finditer(text))
+        if kind == "card":
+            found = (part for span in found for part in card_spans(text, *span))
+        for start, end in found:
+            if fresh_spans and start < fresh_spans[-1][1]:
+                continue
             after = bisect_left(spans, (start,))
             free = (after == 0 or spans[after - 1][1] <= start) and (after == len(spans) or spans[after][0] >= end)
-            if free and (fresh := surrogate(key, kind, match[2])) is not None:
+            if free and (fresh := surrogate(key, kind, text[start:end])) is not None:
                 fresh_spans.append((start, end, kind, fresh))
         if fresh_spans:
             spans = sorted(spans + fresh_spans)

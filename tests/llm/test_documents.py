@@ -168,6 +168,17 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert surrogates.shared_surrogates(surrogates.entities(many, "k")).count() == 0
 
 
+def test_cards_beside_other_numbers():
+    # Made-up texts around a well-known test number.
+    plain, spaced = "4111111111111111", "4111 1111 1111 1111"
+    for card in (plain, spaced):
+        for text in ("{} 12/27", "{} 123", "{} 12/27 123", "7 {}", "12345 {} 99", "{} 10.2.3.4", "10.2.3.4 {}", "{}-123", "{} 5500000000000004"):
+            fresh, found = surrogates.replace_entities(text.format(card), b"k")
+            assert card not in fresh and "card" in {kind for kind, _, _ in found}, text
+    numbers = "10 20 30 40 50 60 70 80 90 100 110 120"
+    assert surrogates.replace_entities(numbers, b"k") == (numbers, [])
+
+
 def test_copies_that_resemble_only_their_original_form_one_group(spark):
     # Made-up text: each copy changes two other words of the original, so two copies share too little.
     original = [f"w{i}" for i in range(110)]
