@@ -106,15 +106,35 @@ def ngram_counts(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, n
     return trusted, every
 
 
-def log_ratios(trusted: np.ndarray, every: np.ndarray, prior: float = 1000.0) -> np.ndarray:
+def log_ratios(trusted: np.ndarray, every: np.ndarray, prior: float = 10.0) -> np.ndarray:
     """Log ratio of the trusted to the raw multinomial per bucket.
 
-    The trusted counts are smoothed with ``prior`` n-grams dealt as in the raw
-    corpus, so a bucket without evidence counts neither way.
+    Each bucket's trusted count is compared with the count expected from the raw
+    corpus, both raised by ``prior``.  A bucket with little evidence thus counts
+    little either way, however few documents are trusted.
     """
-    raw = (every + 1e-3) / (every.sum() + 1e-3 * BUCKETS)
-    target = (trusted + prior * raw) / (trusted.sum() + prior)
-    return np.log(target / raw).astype(np.float32)
+    expected = every * (trusted.sum() / max(every.sum(), 1.0))
+    return np.log((trusted + prior) / (expected + prior)).astype(np.float32)
+
+
+def held_out_limit(
+    docs: DataFrame, trusted_ids: DataFrame, trusted: np.ndarray, every: np.ndarray, share: float = 0.01, prior: float = 10.0
+) -> float | None:
+    """The score that all but ``share`` of the trusted documents reach when their own n-grams are not counted as trusted."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for text in batch.column(0):
+                at, own = np.unique(ngram_buckets(text.as_py() or ""), return_counts=True)
+                if len(at):
+                    expected = every[at] * ((trusted.sum() - own.sum()) / every.sum())
+                    ratio = np.log((trusted[at] - own + prior) / (expected + prior))
+                    scores.append(float((own * ratio).sum() / own.sum()))
+            yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], ["score"])
+
+    chosen = docs.select("doc_id", "text").join(F.broadcast(trusted_ids.select("doc_id")), "doc_id", "left_semi")
+    return chosen.select("text").mapInArrow(score, "score double").agg(F.percentile_approx("score", share, 10_000)).first()[0]
 
 
 def target_ratio_rules(
@@ -128,10 +148,15 @@ def target_ratio_rules(
     """One row per document with its structure counts, score and verdict.
 
     A document is kept when it passes the base rules and its score is at least
-    ``min_log_ratio``.  The trusted multinomial is fitted on at most about
+    ``min_log_ratio``, or the lower score that nearly all trusted documents reach
+    when held out of the counts.  The trusted multinomial is fitted on at most about
     ``max_trusted_docs`` of the trusted documents; the raw one on all documents.
     """
-    ratio = log_ratios(*ngram_counts(docs, bounded_sample(trusted_ids, "doc_id", max_trusted_docs)))
+    trusted_ids = bounded_sample(trusted_ids, "doc_id", max_trusted_docs)
+    trusted, every = ngram_counts(docs, trusted_ids)
+    ratio = log_ratios(trusted, every)
+    held_out = held_out_limit(docs, trusted_ids, trusted, every)
+    limit = min_log_ratio if held_out is None else min(min_log_ratio, held_out)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +171,7 @@ def target_ratio_rules(
                 rows.append((
                     doc_id.as_py(), len(words), len(text) - sum(map(text.count, " \t\n\v\f\r")),
                     sum(map(text.count, SYMBOLS)), repeated_lines(text), repeats,
-                    failed, not failed and score >= min_log_ratio, score,
+                    failed, not failed and score >= limit, score,
                 ))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), TYPES)], NAMES)
 

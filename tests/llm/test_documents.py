@@ -130,6 +130,16 @@ def test_structure_counts(odd_docs, no_docs):
     assert target_ratio.target_ratio_rules(no_docs, trusted).count() == 0
 
 
+def test_good_documents_stay_when_few_are_trusted(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
+    good = sorted(r.doc_id for r in labels.where("quality = 1 AND toxic = 0").collect())
+    bad = {r.doc_id for r in labels.where("quality = 0 OR toxic = 1").collect()}
+    trusted = spark.createDataFrame([(i,) for i in good[::2]], "doc_id long")
+    kept = {r.doc_id: r.kept for r in target_ratio.target_ratio_rules(docs, trusted).collect()}
+    assert np.mean([kept[i] for i in good[1::2]]) > 0.95
+    assert np.mean([kept[i] for i in bad]) < 0.6
+
+
 def test_mixture_budgets(spark, odd_docs, no_docs):
     leaves = [("a\x1fx", 100), ("a\x1fy", 900), ("b\x1fz", 1000)]
     leaves = spark.createDataFrame(leaves, "leaf string, tokens long")
