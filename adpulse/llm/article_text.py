@@ -5,14 +5,20 @@ described by its word count and link density, those of the blocks before and
 after it, and the kind of container it stands in.  A decision tree, trained on
 the small labelled table below, says which blocks are main text.
 
+Containers are told by tags and by words in class, id and role.  Such words also
+name layouts, as in ``content with-sidebar``: an element that holds most of a page's
+words outside links is taken for one, and does not make its content an aside.
+
 A null or empty page, and one without main text, give an empty text.  Pages
 that repeat are each extracted.  Broken markup never fails: a tag without an
-end is text, an unclosed element ends with its parent.
+end is text, an unclosed element ends with its parent.  The time that a page takes
+grows with its length, whatever its markup.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -56,6 +62,19 @@ LABELLED_BLOCKS = """
 3 0 2 0 150 0 1 1
 8 0 7 0 6 0 1 1
 4 0 6 10 3 100 1 1
+60 0 5 100 6 100 1 0
+5 100 6 100 7 100 1 0
+7 100 8 100 4 100 1 0
+6 100 4 100 55 0 1 0
+9 100 12 100 3 0 1 0
+5 0 3 100 4 100 1 0
+80 0 7 100 50 0 1 1
+50 0 4 100 60 0 1 1
+60 0 3 100 80 0 1 1
+90 0 12 100 40 0 1 1
+40 0 8 100 0 0 1 1
+60 0 50 0 6 100 1 1
+7 100 60 0 50 0 1 1
 70 0 110 0 95 0 2 0
 110 0 95 0 40 0 2 0
 45 0 60 3 0 0 2 0
@@ -96,95 +115,151 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 SILENT_TAGS = frozenset("audio button canvas head iframe noscript object script select style svg template textarea title video".split())
 ASIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in class, id and role that name parts around the article.
-ASIDE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
+ASIDE_WORDS = (
+    r"ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|"
     r"alert|popup|modal|overlay|newsletter|subscribe|signup|login|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|"
     r"sidebar|aside|widget|related|recommended|share|sharing|social|comments?|commentlist|replies|respond|disqus|footer|"
-    r"header|masthead|toolbar|search|copyright|complementary|contentinfo)(?=$|[\s_-])"
+    r"header|masthead|toolbar|search|copyright|complementary|contentinfo"
 )
+ASIDE_NAMES = re.compile(rf"(?i)(?:^|[\s_-])(?:{ASIDE_WORDS})(?=$|[\s_-])")
+# Names that are never those of a layout: one of the words alone, or the start of one for comments and notices.
+PLAIN_ASIDE = re.compile(rf"(?i)(?:^|\s)(?:(?:{ASIDE_WORDS})(?=$|\s)|(?:comments?|replies|respond|disqus|cookies?|consent|gdpr|ads?)[_-])")
+COMMENT_NAMES = re.compile(r"(?i)(?:^|\s)(?:comments?|reply|replies)(?:$|[\s_-])")
+# Names with such words that say nothing about what is inside, and those of an article's title.
+HARMLESS = re.compile(r"(?i)[\w-]*\b(?:with|without|has|no)[_-][\w-]+|\b(?:entry|post|article|story)[_-]header\b")
 ARTICLE_TAGS = frozenset(("article", "main"))
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S
-)
+LAYOUT_TAGS = frozenset(("form", "header"))
+TAG_NAME = re.compile(r"/?[a-zA-Z][^\s/>]*")
+TAG_END = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 NAMING = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
-NONE, ARTICLE, ASIDE = 0, 1, 2
+NONE, ARTICLE, ASIDE, LAYOUT, HEADER = range(5)
+# An element with this share of a page's words outside links may be a layout.
+LAYOUT_SHARE = 2 / 3
+
+
+def markup(html: str) -> Iterator[tuple[str, str, str]]:
+    """The page in pieces: text before a tag, the tag's name in lower case (with its slash) and its attributes.
+
+    Content that is never page text is left out.  Once a quote is not closed, tags end at the next bracket,
+    and what was looked for in vain once is not looked for again, so no part of the page is read over and over.
+    """
+    at, start, quotes, missing = 0, 0, True, set()
+    while (sign := html.find("<", at)) >= 0:
+        if html.startswith("<!--", sign):
+            end = html.find("-->", sign + 4)
+            yield html[start:sign], "", ""
+            start = at = end + 3 if end >= 0 else len(html)
+            continue
+        name = TAG_NAME.match(html, sign + 1)
+        if not name and html[sign + 1 : sign + 2] not in ("!", "?"):
+            at = sign + 1
+            continue
+        after = name.end() if name else sign + 1
+        end = TAG_END.match(html, after) if quotes and name else None
+        quotes = quotes and (end is not None or not name)
+        stop = end.end() if end else html.find(">", after) + 1
+        if not stop:
+            break
+        tag = name[0].lower() if name else ""
+        yield html[start:sign], tag, html[after : stop - 1]
+        start = at = stop
+        if tag in SILENT_TAGS and tag not in missing:
+            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
+            if not end:
+                missing.add(tag)
+                # An unclosed head ends where the body starts; other unclosed elements hide nothing.
+                body = re.compile(r"<body", re.I).search(html, at) if tag == "head" else None
+                start = at = body.start() if body else len(html) if tag in ("script", "style") else at
+            else:
+                start = at = end.end()
+    yield html[start:], "", ""
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, int]]:
     """Blocks in page order: text, words, words in links, container."""
     blocks, parts, links = [], [], []
+    # Of each element that may be a container: what it looks like, the element around it, words outside links.
+    kinds, outer, words = [NONE], [0], [0]
     open_tags: list[tuple[str, int]] = []
-    container, in_link, at = NONE, False, 0
+    opened: Counter[str] = Counter()
+    element, in_link = 0, False
 
     def close_block() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            linked = len(unescape("".join(links)).split())
-            blocks.append((text, text.count(" ") + 1, linked, container))
+            count, linked = text.count(" ") + 1, len(unescape("".join(links)).split())
+            blocks.append((text, count, linked, element))
+            words[element] += max(0, count - linked)
         parts.clear()
         links.clear()
 
-    while True:
-        tag = TAG.search(html, at)
-        text = html[at : tag.start() if tag else len(html)]
+    for text, tag, attributes in markup(html):
         if text:
             parts.append(text)
             if in_link:
                 links.append(text)
-        if not tag:
-            break
-        at = tag.end()
-        name = (tag[2] or "").lower()
-        if not name:
-            continue
-        if name in SILENT_TAGS and not tag[1]:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = end.end() if end else _after_silent(html, at, name)
-            parts.append(" ")
-            continue
+        name = tag.removeprefix("/")
         if name == "a":
-            in_link = not tag[1]
-        elif name == "br":
+            in_link = tag == name
+        elif name == "br" or tag in SILENT_TAGS:
             parts.append(" ")
             links.append(" ")
         elif name in BLOCK_TAGS:
             close_block()
-            if tag[1]:
-                depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-                if depth is not None:
-                    container = open_tags[depth][1]
-                    del open_tags[depth:]
+            if tag != name:
+                while opened[name]:
+                    last, element = open_tags.pop()
+                    opened[last] -= 1
+                    if last == name:
+                        break
                 in_link = False
             elif name not in VOID_TAGS and name != "p":
-                open_tags.append((name, container))
-                container = _container(name, tag[3] or "", container)
+                open_tags.append((name, element))
+                opened[name] += 1
+                kind = _kind(name, attributes)
+                if kind != NONE:
+                    kinds.append(kind)
+                    outer.append(element)
+                    words.append(0)
+                    element = len(kinds) - 1
     close_block()
-    return blocks
-
-
-def _after_silent(html: str, at: int, name: str) -> int:
-    # An unclosed head ends where the body starts; other unclosed elements hide nothing.
-    if name == "head" and (body := re.compile(r"<body", re.I).search(html, at)):
-        return body.start()
-    return len(html) if name in ("script", "style") else at
-
-
-def _container(name: str, attributes: str, outer: int) -> int:
-    if outer == ASIDE:
-        return ASIDE
-    named = name not in ("html", "body") and any(ASIDE_NAMES.search("".join(m)) for m in NAMING.findall(attributes))
-    # The header of an article holds its title, unlike that of a page.
-    if named or name in ASIDE_TAGS and not (name == "header" and outer == ARTICLE):
+    for i in range(len(kinds) - 1, 0, -1):
+        words[outer[i]] += words[i]
+    containers = [NONE]
+    for kind, around, held in zip(kinds[1:], outer[1:], words[1:]):
+        above = containers[around]
+        if kind == LAYOUT:
+            kind = above if held >= LAYOUT_SHARE * words[0] else ASIDE
+        elif kind == HEADER:
+            # The header of an article holds its title, unlike that of a page.
+            kind = above if above == ARTICLE or held >= LAYOUT_SHARE * words[0] else ASIDE
+        containers.append(ASIDE if above == ASIDE else kind)
+    return [(text, count, linked, containers[e]) for text, count, linked, e in blocks]
+
+
+def _kind(name: str, attributes: str) -> int:
+    """What an element looks like by its tag and names."""
+    names = HARMLESS.sub(" ", " ".join("".join(m) for m in NAMING.findall(attributes))) if "=" in attributes else ""
+    if name in ARTICLE_TAGS:
+        return ASIDE if COMMENT_NAMES.search(names) else ARTICLE
+    if name in ASIDE_TAGS and name not in LAYOUT_TAGS or name not in ("html", "body") and PLAIN_ASIDE.search(names):
         return ASIDE
-    return ARTICLE if name in ARTICLE_TAGS else outer
+    if name not in ("html", "body") and ASIDE_NAMES.search(names) or name == "form":
+        return LAYOUT
+    return HEADER if name == "header" else NONE
 
 
 def block_features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
-    """Words and link percentage of each block and its neighbours, and its container."""
+    """Words and link percentage of each block and its neighbours, its container, and how far it belongs to a list of links."""
     own = np.zeros((len(blocks) + 2, 2))
     own[1:-1, 0] = [b[1] for b in blocks]
     own[1:-1, 1] = [100 * min(1, b[2] / b[1]) for b in blocks]
-    return np.column_stack([own[:-2], own[1:-1], own[2:], [b[3] for b in blocks]])
+    return with_link_lists(np.column_stack([own[:-2], own[1:-1], own[2:], [b[3] for b in blocks]]))
+
+
+def with_link_lists(x: np.ndarray) -> np.ndarray:
+    """Add the link percentage that a block shares with a neighbour: high in lists of links, low for a single linked line."""
+    return np.column_stack([x, np.minimum(x[:, 3], np.maximum(x[:, 1], x[:, 5]))])
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray, depth: int = 5) -> tuple | float:
@@ -215,7 +290,7 @@ def decide(tree: tuple | float, row: np.ndarray) -> bool:
 def trained_tree() -> tuple | float:
     """The tree learned from the labelled blocks."""
     table = np.array([line.split() for line in LABELLED_BLOCKS.split("\n") if line], float)
-    return grow_tree(table[:, :-1], table[:, -1])
+    return grow_tree(with_link_lists(table[:, :-1]), table[:, -1])
 
 
 def main_text(html: str | None, tree: tuple | float) -> str:

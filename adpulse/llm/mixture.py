@@ -52,10 +52,12 @@ def share_budget(nodes: DataFrame) -> DataFrame:
     """``node`` and ``budget`` of ``nodes (parent, node, weight, capacity, available)``.
 
     Siblings share what is available to their parent by weight, none above its
-    capacity.  In order of capacity per weight, siblings are full as long as
+    capacity; a weight of zero leaves a node out.  In order of capacity per weight, siblings are full as long as
     their capacity is below their share of what the full ones before them
     leave; the others divide the rest by weight.
     """
+    nodes = nodes.withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0))
+    nodes = nodes.withColumn("weight", F.greatest("weight", F.lit(1e-100)))
     siblings = Window.partitionBy("parent").orderBy(F.col("capacity") / F.col("weight"), "node")
     before = F.coalesce(F.sum("capacity").over(siblings.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
     onward = F.sum("weight").over(siblings.rowsBetween(Window.currentRow, Window.unboundedFollowing))

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from adpulse.llm.common import broadcast_if_small, store, words_of
-from adpulse.operators.identity import connected_components
+from adpulse.llm.linked_groups import linked_groups
 from adpulse.plans.tables import load
 
 SHINGLE = 5
@@ -244,20 +244,23 @@ def similar_text_groups(
     """
     runs = runs_needed(threshold, depth, recall)
     paths = store(sampled_paths(docs, runs, depth), "similar-texts")
-    sets = paths.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
+    sets = paths.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("paths").alias("paths")
+    )
     sets = store(sets, "similar-texts")
-    first = paths.join(sets.select(F.col("id").alias("doc_id"), "set_id"), ["doc_id", "set_id"]).dropDuplicates(["doc_id"])
-    pairs, crowded = candidate_pairs(first.select(F.col("doc_id").alias("id"), "paths"), runs, depth, bucket_size)
-    pairs = store(pairs, "similar-texts")
-    crowds = store(connected_components(crowded).select(F.col("node").alias("id"), F.col("component").alias("crowd")), "similar-texts")
+    # A text whose id is null has no smallest id and resembles its copies only.
+    pairs, crowded = candidate_pairs(sets.where("id IS NOT NULL"), runs, depth, bucket_size)
+    pairs, crowded = store(pairs, "similar-texts"), store(crowded, "similar-texts")
+    crowds = crowded.select(F.col("u").alias("id")).distinct().join(linked_groups(crowded), "id", "left")
+    crowds = store(crowds.select("id", F.coalesce("group_id", "id").alias("crowd")), "similar-texts")
     needed = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(crowds.select("id"))
     shingles = store(shingles_of(docs, needed, max_broadcast_rows).join(crowds, "id", "left"), "similar-texts")
     links = verified_links(shingles, pairs, threshold).select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("tied_to"), F.lit(1).alias("n_links"))
     links = store(links.unionByName(crowd_links(shingles, threshold, max_broadcast_rows)), "similar-texts")
-    groups = connected_components(links.select(F.col("id").alias("u"), F.col("tied_to").alias("v")))
-    counts = links.groupBy(F.col("id").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    linked = sets.join(groups.join(counts, "node").withColumnRenamed("node", "id"), "id", "left").where("copies > 1 OR n_links > 0")
-    linked = store(linked.select("set_id", F.coalesce("component", "id").alias("group_id"), "n_links"), "similar-texts")
+    groups = linked_groups(links.select(F.col("id").alias("u"), F.col("tied_to").alias("v")))
+    counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+    linked = sets.drop("paths").join(counts, "id", "left").where("copies > 1 OR n_links > 0").join(groups, "id", "left")
+    linked = store(linked.select("set_id", F.coalesce("group_id", "id").alias("group_id"), "n_links"), "similar-texts")
     return paths.select("doc_id", "set_id").join(broadcast_if_small(linked, max_broadcast_rows // 4), "set_id", "left").select(
         "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )

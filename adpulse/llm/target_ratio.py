@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import bounded_sample, words_of
+from adpulse.llm.common import broadcast_if_small, store, words_of
 from adpulse.plans.tables import load
 
 # Words and runs of signs are separate tokens, so "word***" shares its word
@@ -90,9 +90,7 @@ def ngram_counts(docs: DataFrame, trusted_ids: DataFrame) -> tuple[np.ndarray, n
             [pa.array(used), pa.array(trusted[used]), pa.array(every[used])], ["bucket", "trusted", "every"]
         )
 
-    marked = docs.select("doc_id", "text").join(
-        F.broadcast(trusted_ids.select("doc_id", F.lit(True).alias("trusted"))), "doc_id", "left"
-    )
+    marked = docs.select("doc_id", "text").join(trusted_ids.select("doc_id", F.lit(True).alias("trusted")), "doc_id", "left")
     rows = (
         marked.select("text", "trusted")
         .mapInArrow(count, "bucket long, trusted long, every long")
@@ -133,8 +131,15 @@ def held_out_limit(
                     scores.append(float((own * ratio).sum() / own.sum()))
             yield pa.RecordBatch.from_arrays([pa.array(scores, pa.float64())], ["score"])
 
-    chosen = docs.select("doc_id", "text").join(F.broadcast(trusted_ids.select("doc_id")), "doc_id", "left_semi")
-    return chosen.select("text").mapInArrow(score, "score double").agg(F.percentile_approx("score", share, 10_000)).first()[0]
+    chosen = docs.select("doc_id", "text").join(trusted_ids, "doc_id", "left_semi")
+    # Counted in steps of a thousandth, so that the result is the same whatever order tasks finish in.
+    steps = chosen.select("text").mapInArrow(score, "score double").groupBy(F.floor(F.col("score") * 1000).alias("step")).count().orderBy("step").collect()
+    reached, total = 0, sum(r["count"] for r in steps)
+    for r in steps:
+        reached += r["count"]
+        if reached > share * total:
+            return r["step"] / 1000
+    return None
 
 
 def target_ratio_rules(
@@ -143,16 +148,17 @@ def target_ratio_rules(
     min_log_ratio: float = -0.1,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    max_trusted_docs: int = 50_000,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """One row per document with its structure counts, score and verdict.
 
     A document is kept when it passes the base rules and its score is at least
     ``min_log_ratio``, or the lower score that nearly all trusted documents reach
-    when held out of the counts.  The trusted multinomial is fitted on at most about
-    ``max_trusted_docs`` of the trusted documents; the raw one on all documents.
+    when held out of the counts.  The trusted multinomial counts all trusted documents,
+    the raw one all documents.
     """
-    trusted_ids = bounded_sample(trusted_ids, "doc_id", max_trusted_docs)
+    trusted_ids = store(trusted_ids.where("doc_id IS NOT NULL").select("doc_id").distinct(), "target-ratio")
+    trusted_ids = broadcast_if_small(trusted_ids, max_broadcast_rows)
     trusted, every = ngram_counts(docs, trusted_ids)
     ratio = log_ratios(trusted, every)
     held_out = held_out_limit(docs, trusted_ids, trusted, every)

@@ -152,18 +152,22 @@ def records_in_range(file, start: int, end: int) -> Iterator[bytes]:
 
 
 def parse_record(record: bytes) -> tuple:
-    """Page id, record type, url, referred page id, payload length, digest and payload of a record."""
+    """Page id, record type, url, referred page id, payload length, digest and payload of a record.
+
+    Header names may be in any case.  A revisit that names no SHA-1 digest has none.
+    """
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(re.findall(r"(?m)^([^:\r\n]+): ?([^\r\n]*)", head.decode("utf-8", "replace")))
-    http, _, payload = body[: int(fields.get("Content-Length", 0))].partition(b"\r\n\r\n")
-    page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
-    kind = fields.get("WARC-Type")
+    fields = {name.lower(): value.strip() for name, value in re.findall(r"(?m)^([^:\r\n]+):([^\r\n]*)", head.decode("utf-8", "replace"))}
+    http, _, payload = body[: int(fields.get("content-length") or 0)].partition(b"\r\n\r\n")
+    page = lambda name: int(m[1]) if (m := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name.lower(), ""))) else None
+    kind = fields.get("warc-type")
     if kind == "revisit":
         length = int((re.search(rb"(?i)content-length: *(\d+)", http) or [0, 0])[1])
-        digest, payload = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(), None
+        named = re.fullmatch(r"(?i)sha1:([a-z2-7]{32})", fields.get("warc-payload-digest", ""))
+        digest, payload = base64.b32decode(named[1].upper()).hex() if named else None, None
     else:
         length, digest = len(payload), hashlib.sha1(payload).hexdigest()
-    return page("WARC-Record-ID"), kind, fields.get("WARC-Target-URI"), page("WARC-Refers-To"), length, digest, payload
+    return page("WARC-Record-ID"), kind, fields.get("warc-target-uri"), page("WARC-Refers-To"), length, digest, payload
 
 
 RECORD = (

@@ -148,6 +148,10 @@ def test_mixture_budgets(spark, odd_docs, no_docs):
     assert got == {"a\x1fx": 100.0, "a\x1fy": 500.0, "b\x1fz": 600.0}
     got = {r.leaf: r.budget for r in mixture.leaf_budgets(leaves, 2, 1800.0, 1, {("b",): 0.25}).collect()}
     assert got == {"a\x1fx": 100.0, "a\x1fy": 900.0, "b\x1fz": 800.0}
+    got = {r.leaf: r.budget for r in mixture.leaf_budgets(leaves, 2, 1500.0, 1, {("b",): 0}).collect()}
+    assert got == {"a\x1fx": 100.0, "a\x1fy": 900.0, "b\x1fz": 0.0}
+    got = {r.leaf: r.budget for r in mixture.leaf_budgets(leaves, 2, 1500.0, 1, {("a",): 0, ("b",): 0}).collect()}
+    assert set(got.values()) == {0.0}
     levels = {"language": F.col("lang"), "origin": F.col("source")}
     chosen = mixture.mix(odd_docs, levels, fraction=2.0, max_epochs=3)
     assert {r.epoch for r in chosen.collect()} <= {0, 1, 2} and chosen.where("doc_id IN (5, 6)").count() == 0
@@ -175,7 +179,35 @@ def test_surrogates(spark, odd_docs, no_docs):
     assert Counter(map(tuple, same.collect())) == Counter(map(tuple, odd_docs.collect()))
     assert surrogates.with_surrogates(no_docs, "k").count() == 0
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.format_string("call +1 (%03d) 555-%04d", F.col("id") % 10, "id").alias("text"))
-    assert surrogates.shared_surrogates(surrogates.entities(many, "k")).count() == 0
+    assert surrogates.shared_surrogates(surrogates.with_surrogates(many, "k", "found")).count() == 0
+    alike = spark.createDataFrame([([("email", "a@b.com", "x"), ("email", "c@d.com", "X")],)], f"found {surrogates.ENTITIES}")
+    assert surrogates.shared_surrogates(alike).count() == 1
+
+
+def test_every_kind_of_personal_data_is_replaced():
+    # Made-up persons, numbers and addresses.
+    texts = {
+        "Mr 王伟 called": "王伟", "ask Priya Sharma": "Priya Sharma", "call 0171 2345678 now": "0171 2345678", "call (030) 1234567": "(030) 1234567",
+        "pay to DE89 3704 0044 0532 0130 00.": "DE89 3704 0044 0532 0130 00", "pay GB82WEST12345698765432": "GB82WEST12345698765432",
+        "from 2001:db8:85a3::8a2e:370:7334": "2001:db8:85a3::8a2e:370:7334", "Г-жа Мария Иванова": "Мария Иванова",
+    }
+    for text, entity in texts.items():
+        fresh, found = surrogates.replace_entities(text, b"k")
+        assert [original for _, original, _ in found] == [entity], text
+        assert entity not in fresh and len(fresh) >= len(text) - 12
+    fresh, found = surrogates.replace_entities("John Smith left. Smith said that John had met Smithson.", b"k")
+    first, last = found[0][2].split()
+    assert fresh == f"{first} {last} left. {last} said that {first} had met Smithson."
+    # Made-up account number: its surrogate has valid check digits too.
+    account = surrogates.surrogate(b"k", "iban", "DE89370400440532013000")
+    assert account[:2] == "DE" and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    for key in (b"k", b"trial key, not secret"):
+        assert all(surrogates.surrogate(key, "person", name) != name for name in surrogates.NAME_LISTS)
+        assert all(surrogates.permute(key, "x", i, n) != i for n in (2, 3, 10) for i in range(n))
+    hosts = [surrogates.surrogate(b"k", "email", f"a@{host}") for host in ("acme.com", "acme.com.example", "acme.com.invalid")]
+    assert len(set(hosts)) == 3
+    for clean in ("at 12:30:45 std::vector a::b", "section 0 12 and 007", "DE12 3456 7890 1234 5678 90"):
+        assert surrogates.replace_entities(clean, b"k") == (clean, [])
 
 
 def test_cards_beside_other_numbers():

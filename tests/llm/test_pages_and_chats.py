@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import io
 import random
+import time
 import zlib
 
 from adpulse.llm import article_text, preferences, warc
@@ -59,3 +60,47 @@ def test_preferences(spark):
     assert got[1].chosen[span.start : span.end] == "good<|im_end|>"
     assert got[1].prompt.count("<|im_start|>") == 3 and got[1].rejected.count("<|im_end|>") == 1
     assert got[2].chosen == got[2].rejected == "" and got[4].prompt == ""
+
+
+def _text(html):
+    return article_text.main_text(html, article_text.trained_tree())
+
+
+def test_wrappers_with_telling_names_keep_their_article():
+    # Made-up pages: class names mention parts that the element does not consist of.
+    story, other = " ".join(["story"] * 60), " ".join(["aside"] * 50)
+    pages = [
+        f"<div class='content with-sidebar'><p>{story}</p></div><div class='sidebar'>{other}</div>",
+        f"<article class='post has-comments'><p>{story}</p></article><div id='comments'><article class='comment'>{other}</article></div>",
+        f"<form id='page'><div class='sidebar-layout'><p>{story}</p></div><nav>{other}</nav></form>".replace(other, "menu"),
+        f"<article><p>{story}</p><div class='share'>{other}</div></article>",
+        f"<article><p>{story}</p><ul>{'<li><a href=x>other news today</a></li>' * 4}</ul></article>",
+    ]
+    assert [_text(page) for page in pages] == [story] * len(pages)
+    assert _text(f"<div class='entry-header'><h1>A title for it</h1></div><p>{story}</p>").endswith(story)
+    linked = f"<article><p>{story}</p><p><a href=x>one linked line</a></p><p>{story}</p></article>"
+    assert _text(linked).split("\n") == [story, "one linked line", story]
+
+
+def test_broken_markup_takes_time_in_proportion():
+    for broken in ("<p ", '<a b="', "<iframe>", '<a ">" ', "<ul></div>", "<!x", "<a href='"):
+        started = time.process_time()
+        _text(broken * (400_000 // len(broken)))
+        assert time.process_time() - started < 5, broken
+
+
+def test_articles_of_odd_rows(spark):
+    rows = [(1, "u", None), (2, None, ""), (3, "u", "<p>" + "word " * 50), (3, "u", "<p>" + "word " * 50), (None, "u", "<nav>menu")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = sorted(article_text.extract_articles(pages).collect(), key=repr)
+    assert sorted((r.page_id or 0, r.n_chars) for r in got) == [(0, 0), (1, 0), (2, 0), (3, 249), (3, 249)]
+    assert article_text.extract_articles(pages.limit(0)).count() == 0
+
+
+def test_records_of_other_writers():
+    # Made-up records: header names in lower case, a revisit without a digest, one with a digest of another kind.
+    head = b"warc/1.1\r\nwarc-type: %b\r\ncontent-length: 42\r\nWarc-Target-Uri: u\r\n%b\r\n"
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nbody"
+    assert warc.parse_record(head % (b"response", b"") + http)[1:5] == ("response", "u", None, 4)
+    for digest in (b"", b"warc-payload-digest: md5:00\r\n"):
+        assert warc.parse_record(head % (b"revisit", digest) + http)[1:] == ("revisit", "u", None, 4, None, None)
