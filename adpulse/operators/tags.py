@@ -8,7 +8,7 @@ without a readable time has full weight but counts towards no day.
 Rows are exploded into (device, tag, day) and counted before anything is
 joined.  App tags of rows without their own name carry the app id and are
 named from the store after that aggregation, so the lookup never touches raw
-rows and the log is scanned once.
+rows.  The newest day comes from a scan of the time column alone.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from adpulse.functions import naming
 from adpulse.functions.devices import device_key
 from adpulse.functions.times import event_time
-from adpulse.sources.workspace import new_run_dir
 
 # Tag prefixes and the log column each comes from.
 FIELD_TAGS = [
@@ -51,26 +50,23 @@ def _row_tags() -> Column:
 def interest_tags(log: DataFrame, store: DataFrame, decay: float = DEFAULT_DECAY) -> DataFrame:
     """``device_key, tag, weight, rows, days, last_day`` for every device and tag."""
     day = F.to_date(event_time(F.col("requestdate")))
+    newest = log.select(F.max(day)).scalar()
     daily = (
-        log.select(device_key().alias("device_key"), day.alias("day"), F.explode(_row_tags()).alias("tag"))
+        log.select(device_key().alias("device_key"), day.alias("day"), _row_tags().alias("tags"))
+        .where("device_key IS NOT NULL")
+        .select("device_key", "day", F.explode("tags").alias("tag"))
         .groupBy("device_key", "tag", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # The newest day and the tags both come from these sums, so the log is read once.
-    path = new_run_dir(log.sparkSession, "interest_tags")
-    daily.write.mode("errorifexists").parquet(path)
-    daily = log.sparkSession.read.parquet(path)
-    newest = daily.select(F.max("day")).scalar()
-    daily = daily.where(F.col("device_key").isNotNull())
-
-    # Only app-id tags need a name (an empty stored name keeps the id), so only they are joined.
+    # Only app-id tags need a name (an empty stored name keeps the id).  The others get keys
+    # that no app has, many different ones, so that a shuffled join spreads them.
     by_id = F.col("tag").startswith("appid:")
+    other = F.concat(F.lit("\0"), F.pmod(F.xxhash64("device_key"), F.lit(10_000)).cast("string"))
     names = store.select(F.col("appid").alias("_id"), F.nullif("appname", F.lit("")).alias("_name"))
-    ids = daily.where(by_id).withColumn("_id", F.substring("tag", 7, 1 << 20)).join(names, "_id", "left")
-    ids = ids.select("device_key", F.concat(F.lit("app:"), F.coalesce("_name", "_id")).alias("tag"), "day", "n")
+    ids = daily.withColumn("_id", F.when(by_id, F.substring("tag", 7, 1 << 20)).otherwise(other)).join(names, "_id", "left")
+    tag = F.when(by_id, F.concat(F.lit("app:"), F.coalesce("_name", "_id"))).otherwise(F.col("tag"))
     # An app seen on one day by name and by id is one tag on that day.
-    named = daily.where(~by_id).select("device_key", "tag", "day", "n").unionByName(ids)
-    named = named.groupBy("device_key", "tag", "day").agg(F.sum("n").alias("n"))
+    named = ids.groupBy("device_key", tag.alias("tag"), "day").agg(F.sum("n").alias("n"))
     age = F.coalesce(F.datediff(newest, F.col("day")), F.lit(0))
     return named.groupBy("device_key", "tag").agg(
         F.sum(F.col("n") * F.pow(F.lit(decay), age)).alias("weight"),
