@@ -12,11 +12,10 @@ from adpulse.llm import contamination, mixture, quality_model, repeated_passages
 from tests.llm.conftest import sentence
 
 
-def test_repeats_equal_brute_force(odd_docs, no_docs):
-    got = Counter(tuple(r) for r in repeated_passages.without_repeats(odd_docs).collect())
-    rows = sorted({(r.doc_id if r.doc_id is not None else -1, r.text) for r in odd_docs.collect() if r.text}, key=lambda r: r[0])
+def _without_repeats_plainly(rows) -> dict:
+    """Words, removed words and text left for each document of ``(doc_id, text)``, by going through all windows."""
     seen, expected = set(), {}
-    for doc_id, text in rows:
+    for doc_id, text in sorted(rows, key=lambda r: r[0]):
         words = text.encode().split()
         gone = [False] * len(words)
         for i in range(len(words) - 19):
@@ -25,12 +24,46 @@ def test_repeats_equal_brute_force(odd_docs, no_docs):
                 gone[i : i + 20] = [True] * 20
             seen.add(window)
         expected[doc_id] = (len(words), sum(gone), b" ".join(w for w, g in zip(words, gone) if not g).decode())
+    return expected
+
+
+def test_repeats_equal_brute_force(odd_docs, no_docs):
+    got = Counter(tuple(r) for r in repeated_passages.without_repeats(odd_docs).collect())
+    expected = _without_repeats_plainly({(r.doc_id if r.doc_id is not None else -1, r.text) for r in odd_docs.collect() if r.text})
     for doc_id, *rest in got:
         assert tuple(rest) == expected.get(-1 if doc_id is None else doc_id, (0, 0, ""))
     assert sum(got.values()) == odd_docs.count()
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_a_passage_found_everywhere_is_compared_in_turns(spark):
+    """Tasks that get more windows than they hold at once still find every repeat."""
+    rng = np.random.default_rng(5)
+    passage = sentence(1, 45)
+    texts = [" ".join(f"v{w}" for w in rng.integers(0, 3, 30)) + f" {passage} " + sentence(i % 50 + 2, 25) for i in range(200)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(5)
+    marked = repeated_passages.repeated_windows(docs, windows_per_task=5_000, batch_chars=2_000, windows_at_once=40).collect()
+    expected = _without_repeats_plainly(enumerate(texts))
+    runs = {r.doc: r.runs for r in marked}
+    for i, text in enumerate(texts):
+        count = len(text.split())
+        assert repeated_passages.covered_words(count, runs.get(i, []), 20).sum() == expected[i][1]
+
+
+def test_equal_windows_have_equal_anchors():
+    """Whatever surrounds them, also where runs of one word and few different words make merging differ."""
+    rng = np.random.default_rng(4)
+    for kinds in (1, 2, 3, 50):
+        passages = [" ".join(f"w{w}" for w in rng.integers(0, kinds, 26)) for _ in range(40)]
+        texts = [" ".join(passages[i] for i in rng.integers(0, 40, rng.integers(1, 6))) for _ in range(150)]
+        doc, start, names, anchors = repeated_passages.windows_of(texts, 20)
+        content = [tuple(texts[d].split()[s : s + 20]) for d, s in zip(doc, start)]
+        assert len(set(zip(content, anchors.tolist()))) == len(set(content)) == len(set(names.tolist()))
+        if kinds == 50:
+            assert (anchors != names).mean() > 0.99
+            assert len(set(anchors.tolist())) < len(set(content)) / 3
+
+
 def test_substring_names_depend_on_content_alone():
     words = np.random.default_rng(3).integers(0, 5, 400).astype(np.uint64)
     for length in (8, 20):
