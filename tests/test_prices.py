@@ -93,6 +93,18 @@ def test_removal_effects_equal_a_dense_solution(spark):
     assert attribution.removal_effects(impressions.limit(0), clicks).count() == 0
 
 
+def test_removal_effects_shuffle_no_copies_of_the_chain(spark, sf01, monkeypatch):
+    plans, deliver = [], attribution.deliver
+
+    def seen(df, *writers, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return deliver(df, *writers, name=name)
+
+    monkeypatch.setattr(attribution, "deliver", seen)
+    attribution.order_removal_effect(spark, sf01)
+    assert "CartesianProduct" in plans[-1] and not any("Generate" in plan for plan in plans)
+
+
 def test_click_rate_intervals_cover_redrawn_users(spark):
     # Made-up impressions: 80 users of one order, a single user of another.
     rng = np.random.default_rng(5)
