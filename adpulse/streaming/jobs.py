@@ -30,11 +30,18 @@ from adpulse.streaming.snapshots import latest_snapshot, publish_snapshot
 MAX_FILE_AGE = "36500d"
 
 
-def log_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered log text as a stream of lines (``value``); ``source`` may be a glob."""
+def log_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+                     max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Delivered log text as a stream of lines (``value``); ``source`` may be a glob.
+
+    A limit in bytes suits catching up on many small files: every
+    batch costs some seconds however little it holds.
+    """
     reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(source).select("value")
 
 

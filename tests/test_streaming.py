@@ -166,3 +166,11 @@ def test_click_attribution_in_any_order(spark, scratch, clicks_first):
     assert sorted(rows(spark.read.parquet(f"{scratch}/table"))) == [
         (10, 1, 7, "u", "a", 0), (11, 1, 7, "u", "a", hour), (14, 2, None, None, "", 500)
     ]
+
+
+def test_many_small_files_in_one_batch(spark, delivered, scratch):
+    delivered.select("value").limit(400).repartition(8).write.text(f"{scratch}/landing")
+    stream = jobs.log_lines_stream(spark, f"{scratch}/landing/*.txt", max_bytes_per_trigger=1 << 29)
+    query = jobs.start_ingest(stream, f"{scratch}/table", f"{scratch}/cp")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [400]
