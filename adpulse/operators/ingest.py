@@ -78,15 +78,16 @@ def typed_fields(fields: Column) -> list[Column]:
 def parse_log(lines: DataFrame, column: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Delivered lines to the typed 85-column log, dropping lines that are too short.
 
-    One scan, one filter and one projection, no shuffle.  Each line is split
-    on commas and kept when it has at least 85 fields; this measured faster
-    than counting commas through a copy of the line first.  ``keep`` names
+    One scan, one filter and one projection, no shuffle.  A line is kept when
+    something is left from its 84th comma on; testing the number of split
+    fields instead would make Spark split every line twice.  ``keep`` names
     input columns (such as ``file_name``) to carry along after the log columns.
     """
     keep = list(keep or [])
-    split = lines.select(*keep, F.split(F.col(column), LOG_SEPARATOR, -1).alias("_fields"))
-    kept = split.where(F.size("_fields") >= F.lit(FIELD_COUNT))
-    return kept.select(*typed_fields(F.col("_fields")), *keep)
+    before_last = F.substring_index(F.col(column), LOG_SEPARATOR, FIELD_COUNT - 1)
+    kept = lines.where(F.octet_length(before_last) < F.octet_length(F.col(column)))
+    split = kept.select(*keep, F.split(F.col(column), LOG_SEPARATOR, -1).alias("_fields"))
+    return split.select(*typed_fields(F.col("_fields")), *keep)
 
 
 def coercion_report(lines: DataFrame, column: str = "value") -> DataFrame:

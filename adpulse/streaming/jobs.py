@@ -7,6 +7,9 @@ suits scheduled runs; otherwise the query polls every ``interval``.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,12 +20,14 @@ from adpulse.operators import dictionary as dic
 from adpulse.operators import ingest as ops
 from adpulse.operators.kpis import (
     APP_STORE_LAYOUT,
+    AREA_KEYS,
     INDEPENDENT_LAYOUT,
     area_counts,
-    kpis_by,
+    area_kpis_independent,
     shape_report,
 )
-from adpulse.streaming.snapshots import latest_snapshot, publish_snapshot
+from adpulse.session import recommended_conf
+from adpulse.streaming.snapshots import latest_snapshot, publish_running_sums, publish_snapshot
 
 
 # Spark ignores files dated more than this before the newest one it has seen.
@@ -49,6 +54,21 @@ def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
+@contextmanager
+def _settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a log stream started inside; the stream keeps its own copy, the session gets its own back."""
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    wanted = {limit: int(recommended_conf()[limit])}
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, most in wanted.items():
+            spark.conf.set(key, str(min(most, int(before[key]))))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def start_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                  interval: str = "1 minute") -> StreamingQuery:
     """Append typed rows of kept lines to the Parquet table at ``table`` (exactly once)."""
@@ -56,7 +76,8 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: b
         ops.parse_log(lines).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start(table)
+    with _settings(lines.sparkSession):
+        return _trigger(writer, available_now, interval).start(table)
 
 
 def start_dedupe_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
@@ -72,55 +93,60 @@ def start_dedupe_ingest(lines: DataFrame, table: str, checkpoint: str, available
         ops.parse_log(distinct).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    return _trigger(writer, available_now, interval).start(table)
+    with _settings(lines.sparkSession):
+        return _trigger(writer, available_now, interval).start(table)
+
 
+def _start_running_sums(lines: DataFrame, sums: Callable[[DataFrame], DataFrame], keys: list[str], root: str,
+                        checkpoint: str, available_now: bool, interval: str,
+                        report: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+    """Publish ``sums`` of the log so far, or the ``report`` made from them, as snapshots under ``root``.
+
+    Each batch adds its own sums to the snapshot before it.  That takes one
+    small write, where Spark's state store would commit every partition.
+    """
+    totals = f"{root.rstrip('/')}/_sums" if report else root
 
-def _start_snapshots(report: DataFrame, root: str, checkpoint: str, available_now: bool,
-                     interval: str, shape=None) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
-        publish_snapshot(shape(batch) if shape else batch, root, batch_id)
+        path = publish_running_sums(sums(ops.parse_log(batch)), keys, totals, batch_id)
+        if report:
+            publish_snapshot(report(batch.sparkSession.read.parquet(path)), root, batch_id)
 
-    writer = (
-        report.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    return _trigger(writer, available_now, interval).start()
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    with _settings(lines.sparkSession):
+        return _trigger(writer, available_now, interval).start()
 
 
 def start_area_counts(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                       interval: str = "1 minute") -> StreamingQuery:
     """Running record counts per province and city, published as snapshots under ``root``."""
-    return _start_snapshots(area_counts(ops.parse_log(lines)), root, checkpoint, available_now, interval)
+    return _start_running_sums(lines, area_counts, AREA_KEYS, root, checkpoint, available_now, interval)
 
 
 def start_area_kpis(lines: DataFrame, root: str, checkpoint: str, available_now: bool = True,
                     interval: str = "1 minute") -> StreamingQuery:
     """Running independent-rule area report, published as snapshots under ``root``."""
-    sums = kpis_by(ops.parse_log(lines), ["provincename", "cityname"], kpi.INDEPENDENT)
-
-    def shape(batch: DataFrame) -> DataFrame:
-        return shape_report(batch, [("provincename", "provincename"), ("cityname", "cityname")],
-                            INDEPENDENT_LAYOUT)
-
-    return _start_snapshots(sums, root, checkpoint, available_now, interval, shape)
+    return _start_running_sums(lines, area_kpis_independent, AREA_KEYS, root, checkpoint, available_now, interval)
 
 
 def start_app_kpis_stored(lines: DataFrame, store: DataFrame, root: str, checkpoint: str,
                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running exclusive-rule app report named from a fixed store snapshot.
 
-    The state is keyed by (own name, id to look up), the size of the app
-    catalogue; each published batch names those keys from the store and sums
-    them per name, so the stream itself never joins raw rows.
+    The running sums are keyed by (own name, id to look up), the size of the
+    app catalogue; each batch names those keys from the store and sums them
+    per name, so the stream itself never joins raw rows.
     """
-    partials = dic.partial_by_name(ops.parse_log(lines), [], kpi.measure_sums(kpi.EXCLUSIVE))
+    def partials(log: DataFrame) -> DataFrame:
+        return dic.partial_by_name(log, [], kpi.measure_sums(kpi.EXCLUSIVE))
 
-    def shape(batch: DataFrame) -> DataFrame:
-        named = dic.name_partials(batch, store, "store")
+    def report(totals: DataFrame) -> DataFrame:
+        named = dic.name_partials(totals, store, "store")
         sums = named.groupBy("appName").agg(*[F.sum(m).alias(m) for m in kpi.MEASURES])
         return shape_report(sums, [("appName", "appName")], APP_STORE_LAYOUT, "double")
 
-    return _start_snapshots(partials, root, checkpoint, available_now, interval, shape)
+    return _start_running_sums(lines, partials, ["_own", "_lookup_id"], root, checkpoint, available_now, interval,
+                               report)
 
 
 def start_hourly_kpis(lines: DataFrame, table: str, checkpoint: str, lateness: str = "2 hours",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import ingest as ops
 from adpulse.plans import ingest
-from adpulse.schema import HEADER_LINE, LOG_COLUMNS, LOG_SCHEMA, NUMERIC_COLUMNS, SUMMARY_COLUMNS
+from adpulse.schema import FIELD_COUNT, HEADER_LINE, LOG_COLUMNS, LOG_SCHEMA, NUMERIC_COLUMNS, SUMMARY_COLUMNS
 from tests.helpers import rows, same_rows
 
 
@@ -115,3 +115,11 @@ def test_ingest_matches_table_parse(spark, sf001, scratch):
     out = ingest.run_ingest(spark, f"{scratch}/in", f"{scratch}/out").select(*SUMMARY_COLUMNS)
     direct = ops.parse_log(lines).select(*SUMMARY_COLUMNS)
     assert same_rows(rows(out), rows(direct)) is None
+
+
+def test_parse_log_splits_each_line_once(spark):
+    full = "," * (FIELD_COUNT - 1)  # made-up lines for the test
+    lines = spark.createDataFrame([(full,), (full[1:],), (full + "x",), (full + ",",), ("",), (None,)], "value string")
+    parsed = ops.parse_log(lines)
+    assert parsed.count() == 3
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

@@ -13,7 +13,7 @@ from adpulse.operators import ingest as ops
 from adpulse.operators import kpis
 from adpulse.schema import LOG_COLUMNS, SUMMARY_COLUMNS
 from adpulse.streaming import jobs
-from adpulse.streaming.snapshots import read_latest_snapshot
+from adpulse.streaming.snapshots import publish_running_sums, read_latest_snapshot
 from tests.helpers import rows, same_rows
 
 WAVES = 3
@@ -174,3 +174,30 @@ def test_many_small_files_in_one_batch(spark, delivered, scratch):
     query = jobs.start_ingest(stream, f"{scratch}/table", f"{scratch}/cp")
     query.awaitTermination()
     assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [400]
+
+
+def test_running_reports_keep_no_state(spark, delivered, sf001, scratch):
+    """A stored state reports on every partition from every task, however small the report is."""
+    delivered.select("value").limit(400).write.text(f"{scratch}/landing")
+    store = spark.read.parquet(f"{sf001}/app_store.parquet")
+    starts = {
+        "counts": lambda s, root, cp: jobs.start_area_counts(s, root, cp),
+        "areas": lambda s, root, cp: jobs.start_area_kpis(s, root, cp),
+        "apps": lambda s, root, cp: jobs.start_app_kpis_stored(s, store, root, cp),
+    }
+    for name, start in starts.items():
+        query = start(jobs.log_lines_stream(spark, f"{scratch}/landing/*.txt"), f"{scratch}/{name}", f"{scratch}/{name}_cp")
+        query.awaitTermination()
+        assert query.recentProgress and all(not p["stateOperators"] for p in query.recentProgress)
+
+
+def test_running_sums_count_every_batch_once(spark, scratch):
+    def add(batch_id, *sums):
+        return publish_running_sums(spark.createDataFrame(sums, "k string, n bigint"), ["k"], scratch, batch_id)
+
+    add(0, ("x", 1), (None, 2))
+    second = add(1, ("x", 10), (None, 20), ("y", 5))
+    assert add(1, ("x", 10), (None, 20), ("y", 5)) == second  # the same batch once more, as after a restart
+    assert set(rows(read_latest_snapshot(spark, scratch, "k string, n bigint"))) == {("x", 11), (None, 22), ("y", 5)}
+    with pytest.raises(RuntimeError, match="no sums of batch 2"):
+        add(3, ("x", 1))
