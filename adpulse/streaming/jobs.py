@@ -55,10 +55,12 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 @contextmanager
-def _settings(spark: SparkSession) -> Iterator[None]:
+def _settings(spark: SparkSession, most_partitions: int | None = None) -> Iterator[None]:
     """Settings for a log stream started inside; the stream keeps its own copy, the session gets its own back."""
-    limit = "spark.sql.codegen.hugeMethodLimit"
+    limit, partitions = "spark.sql.codegen.hugeMethodLimit", "spark.sql.shuffle.partitions"
     wanted = {limit: int(recommended_conf()[limit])}
+    if most_partitions:
+        wanted[partitions] = most_partitions
     before = {key: spark.conf.get(key) for key in wanted}
     try:
         for key, most in wanted.items():
@@ -81,11 +83,13 @@ def start_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: b
 
 
 def start_dedupe_ingest(lines: DataFrame, table: str, checkpoint: str, available_now: bool = True,
-                        interval: str = "1 minute") -> StreamingQuery:
+                        interval: str = "1 minute", state_partitions: int = 100) -> StreamingQuery:
     """Append typed rows of kept lines whose text was never seen before.
 
     The state keeps a SHA-256 digest of each distinct line (32 bytes) rather
-    than the line itself.
+    than the line itself.  It has at most ``state_partitions`` parts, set when
+    the stream first starts: each task of a batch reports on every part, so
+    what Spark's driver receives grows with the square of their number.
     """
     kept = ops.drop_short_records(lines)
     distinct = kept.withColumn("_digest", F.unhex(F.sha2("value", 256))).dropDuplicates(["_digest"])
@@ -93,7 +97,7 @@ def start_dedupe_ingest(lines: DataFrame, table: str, checkpoint: str, available
         ops.parse_log(distinct).writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", checkpoint)
     )
-    with _settings(lines.sparkSession):
+    with _settings(lines.sparkSession, state_partitions):
         return _trigger(writer, available_now, interval).start(table)
 
 

@@ -191,6 +191,16 @@ def test_running_reports_keep_no_state(spark, delivered, sf001, scratch):
         assert query.recentProgress and all(not p["stateOperators"] for p in query.recentProgress)
 
 
+def test_dedupe_state_has_a_bounded_number_of_parts(spark, delivered, scratch):
+    delivered.select("value").limit(400).write.text(f"{scratch}/landing")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = jobs.start_dedupe_ingest(jobs.log_lines_stream(spark, f"{scratch}/landing/*.txt"), f"{scratch}/table",
+                                     f"{scratch}/cp", state_partitions=3)
+    query.awaitTermination()
+    assert {op["numShufflePartitions"] for p in query.recentProgress for op in p["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_running_sums_count_every_batch_once(spark, scratch):
     def add(batch_id, *sums):
         return publish_running_sums(spark.createDataFrame(sums, "k string, n bigint"), ["k"], scratch, batch_id)
