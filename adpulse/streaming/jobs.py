@@ -34,6 +34,29 @@ from adpulse.streaming.snapshots import latest_snapshot, publish_running_sums, p
 # Its own default of a week would drop files that are delivered late; this is a century.
 MAX_FILE_AGE = "36500d"
 
+# Tasks for each core that read a batch, and that list its folders.
+TASKS_PER_CORE = 4
+
+
+def _session_for_logs(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` that lists and reads many log files in tasks of suitable size.
+
+    By default Spark reads a batch in about one task per core, so a single task
+    too many doubles the time, and lists every folder in a task of its own.  A
+    source takes both settings from its session for as long as the stream runs,
+    hence a session apart.
+    """
+    own = spark.newSession()
+    tasks = str(TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+    } | spark.conf.getAll
+    for key, value in settings.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
 
 def log_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
                      max_bytes_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +65,7 @@ def log_lines_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     A limit in bytes suits catching up on many small files: every
     batch costs some seconds however little it holds.
     """
-    reader = spark.readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
+    reader = _session_for_logs(spark).readStream.format("text").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if max_bytes_per_trigger:

@@ -80,6 +80,17 @@ def test_stream_app_report(spark, delivered, sf001, scratch):
     assert same_rows(rows(got), rows(expected)) is None
 
 
+def test_batch_is_read_in_several_tasks_per_core(spark, scratch):
+    # Made-up log lines for the test, in many small files.
+    lines = spark.range(0, 80, 1, 80).select(F.lit(_timed("2026-05-14 10:05:00", 1)).alias("value"))
+    lines.write.text(f"{scratch}/landing")
+    table = f"{scratch}/table"
+    jobs.start_ingest(jobs.log_lines_stream(spark, f"{scratch}/landing/*.txt"), table, f"{scratch}/cp").awaitTermination()
+    written = spark.read.parquet(table)
+    assert written.count() == 80
+    assert written.select(F.input_file_name()).distinct().count() >= 2 * spark.sparkContext.defaultParallelism
+
+
 def test_stream_dictionary_publish(spark, sf001, scratch):
     initial = spark.read.parquet(f"{sf001}/app_store.parquet")
     lines = spark.read.parquet(f"{sf001}/app_dict_lines.parquet")
