@@ -53,7 +53,7 @@ def _session_for_logs(spark: SparkSession) -> SparkSession:
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     } | spark.conf.getAll
     for key, value in settings.items():
-        if own.conf.isModifiable(key):
+        if own.conf.get(key, None) != value:  # all others come from the launch and cannot always be set again
             own.conf.set(key, value)
     return own
 

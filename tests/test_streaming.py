@@ -80,6 +80,16 @@ def test_stream_app_report(spark, delivered, sf001, scratch):
     assert same_rows(rows(got), rows(expected)) is None
 
 
+def test_log_stream_keeps_the_settings_of_its_session(spark, scratch):
+    spark.range(1).select(F.lit("").alias("value")).write.text(f"{scratch}/landing")
+    mine = spark.newSession()
+    # A made-up setting of a file system for the test, and one of Spark's own.
+    mine.conf.set("fs.made-up.endpoint", "here")
+    mine.conf.set("spark.sql.files.minPartitionNum", "3")
+    used = jobs.log_lines_stream(mine, f"{scratch}/landing").sparkSession.conf
+    assert (used.get("fs.made-up.endpoint"), used.get("spark.sql.files.minPartitionNum")) == ("here", "3")
+
+
 def test_batch_is_read_in_several_tasks_per_core(spark, scratch):
     # Made-up log lines for the test, in many small files.
     lines = spark.range(0, 80, 1, 80).select(F.lit(_timed("2026-05-14 10:05:00", 1)).alias("value"))
