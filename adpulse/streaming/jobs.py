@@ -156,6 +156,17 @@ def start_area_kpis(lines: DataFrame, root: str, checkpoint: str, available_now:
     return _start_running_sums(lines, area_kpis_independent, AREA_KEYS, root, checkpoint, available_now, interval)
 
 
+def _app_report(totals: DataFrame, store: DataFrame) -> DataFrame:
+    """The app report from running sums per (own name, id to look up).
+
+    The store is joined by a shuffle.  It is read again for every batch, and a
+    broadcast would send all of it through Spark's driver each time.
+    """
+    named = dic.name_partials(totals, store.hint("merge"), "store")
+    sums = named.groupBy("appName").agg(*[F.sum(m).alias(m) for m in kpi.MEASURES])
+    return shape_report(sums, [("appName", "appName")], APP_STORE_LAYOUT, "double")
+
+
 def start_app_kpis_stored(lines: DataFrame, store: DataFrame, root: str, checkpoint: str,
                           available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Running exclusive-rule app report named from a fixed store snapshot.
@@ -167,13 +178,8 @@ def start_app_kpis_stored(lines: DataFrame, store: DataFrame, root: str, checkpo
     def partials(log: DataFrame) -> DataFrame:
         return dic.partial_by_name(log, [], kpi.measure_sums(kpi.EXCLUSIVE))
 
-    def report(totals: DataFrame) -> DataFrame:
-        named = dic.name_partials(totals, store, "store")
-        sums = named.groupBy("appName").agg(*[F.sum(m).alias(m) for m in kpi.MEASURES])
-        return shape_report(sums, [("appName", "appName")], APP_STORE_LAYOUT, "double")
-
     return _start_running_sums(lines, partials, ["_own", "_lookup_id"], root, checkpoint, available_now, interval,
-                               report)
+                               lambda totals: _app_report(totals, store))
 
 
 def start_hourly_kpis(lines: DataFrame, table: str, checkpoint: str, lateness: str = "2 hours",

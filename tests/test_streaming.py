@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.functions import kpi
 from adpulse.operators import dictionary as dic
 from adpulse.operators import ingest as ops
 from adpulse.operators import kpis
@@ -80,6 +81,13 @@ def test_stream_app_report(spark, delivered, sf001, scratch):
     assert same_rows(rows(got), rows(expected)) is None
 
 
+def test_running_app_report_sends_no_store_through_the_driver(spark, delivered, sf001):
+    store = spark.read.parquet(f"{sf001}/app_store.parquet")
+    totals = dic.partial_by_name(ops.parse_log(delivered), [], kpi.measure_sums(kpi.EXCLUSIVE))
+    plan = jobs._app_report(totals, store)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_log_stream_keeps_the_settings_of_its_session(spark, scratch):
     spark.range(1).select(F.lit("").alias("value")).write.text(f"{scratch}/landing")
     mine = spark.newSession()
