@@ -8,7 +8,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from adpulse.operators.ordered import running_sum
+from adpulse.operators.ordered import running_sum, with_last_before
 from adpulse.plans import attribution, prices
 from tests.helpers import rows, same_rows
 
@@ -48,6 +48,24 @@ def test_last_bid_from_earlier_slices_and_ties(spark):
     assert got == {1: (3, 0), 2: (1, 4), 3: (3, 65), 4: (None, None), 5: (4, 0), 6: (4, 910)}
 
 
+def test_only_a_large_group_is_cut_into_slices(spark):
+    small = spark.range(20_000).selectExpr("CAST(id % 5000 AS STRING) AS g", "struct(id AS time) AS at", "IF(id < 5000, id, NULL) AS value")
+    large = spark.range(3_000).selectExpr("'all' AS g", "struct(id AS time) AS at", "IF(id % 7 = 0, id, NULL) AS value")
+    whole, cut = (with_last_before(events, ["g"], 10) for events in (small, small.unionByName(large)))
+    windows = [df._jdf.queryExecution().optimizedPlan().toString().count("Window") for df in (whole, cut)]
+    assert windows == [1, 2]  # only slices need their first values looked up
+    got = {(r.g, r["at"].time): r.before for r in cut.collect()}
+    assert got == {(str(i % 5000), i): i % 5000 if i >= 5000 else None for i in range(20_000)} | {("all", i): (i - 1) // 7 * 7 if i else None for i in range(3_000)}
+
+
+def test_bids_and_impressions_without_a_place_or_time_match_nothing(spark):
+    places = [("a", "p", "c"), ("", "p", "c"), ("a", None, "c"), ("a", "p", "")]
+    bids = spark.createDataFrame([(i, 5, None, *p) for i, p in enumerate(places)] + [(9, None, 1.0, *places[0])], "bid_id long, bidtime long, bidprice double, appid string, provincename string, cityname string")
+    shown = spark.createDataFrame([(i, 8, *p) for i, p in enumerate(places)] + [(9, None, *places[0])], "impression_id long, showntime long, appid string, provincename string, cityname string")
+    assert sorted(rows(prices.last_bids(shown, bids))) == [(0, 0, None, 3), *[(i, None, None, None) for i in (1, 2, 3, 9)]]
+    assert sorted(rows(prices.last_bids(shown, bids.limit(0)))) == [(i, None, None, None) for i in (0, 1, 2, 3, 9)]
+
+
 def _shown(spark, seen, clicked):
     impressions = spark.createDataFrame(
         [(i, o, u, t) for i, (u, o, t) in enumerate(seen)], "impression_id long, order_id long, userid string, showntime long"
